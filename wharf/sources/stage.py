@@ -62,6 +62,14 @@ class Stage:
                 out.append(f"{self.root}/{name}")
         return out
 
+    def ensure_folder(self, prefix: str) -> str:
+        """Create the folder of ``prefix`` if missing (a stream may start before files land)."""
+        folder = f"{self.root}/{prefix.rstrip('/')}" if prefix.endswith("/") else self.root
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+        return folder
+
     def list_files(self, prefix: str = "") -> DataFrame:
         """One row per staged file: name (stage path), size in bytes, modified time."""
         files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")

@@ -34,6 +34,10 @@ class TypedTable:
     def append(self, df: DataFrame, by_name: bool = False) -> None:
         self._aligned(df, by_name).write.mode("append").parquet(self.path)
 
+    def replace(self, df: DataFrame, by_name: bool = False) -> None:
+        """Replace the whole content (the source must not read this table)."""
+        self._aligned(df, by_name).write.mode("overwrite").parquet(self.path)
+
     def truncate(self) -> None:
         self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self.path)
 
