@@ -91,15 +91,16 @@ def order_counts_by_customer_group(customers: DataFrame, orders: DataFrame) -> D
             .groupBy("c_nationkey", "c_name").agg(F.sum("n").alias("num_orders")))
 
 
-TOP_GROUP_ORDER = (F.col("num_orders").desc(), F.col("c_nationkey").asc(),
-                   F.col("c_name").asc_nulls_last())
+def top_group_order():
+    """Most orders first; ties by nation key, then name in binary order, NULL last."""
+    return (F.col("num_orders").desc(), F.col("c_nationkey").asc(), F.col("c_name").asc_nulls_last())
 
 
 def top_customers_by_orders(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` (nation, customer name) groups with the most orders, unmasked."""
     counts = order_counts_by_customer_group(read_table(spark, root, "customer"),
                                             read_table(spark, root, "orders"))
-    return top_k(counts, k, TOP_GROUP_ORDER).select(
+    return top_k(counts, k, top_group_order()).select(
         "rank", "c_nationkey", "c_name", F.col("num_orders").cast("bigint"))
 
 
@@ -108,7 +109,7 @@ def governed_top_customers(spark: SparkSession, root: str, k: int = 100) -> Data
     ds = report_dataset(spark, root)
     customers = ds.read_as("customer", JUNIOR_ROLE)
     counts = order_counts_by_customer_group(customers, ds.tables["orders"])
-    return top_k(counts, k, TOP_GROUP_ORDER).select(
+    return top_k(counts, k, top_group_order()).select(
         "rank", "c_nationkey", "c_name", F.col("num_orders").cast("bigint"))
 
 

@@ -40,7 +40,9 @@ TRIP_FIELDS = [
     ("birth_year", "bigint"), ("gender", "bigint"),
 ]
 TRIP_COLUMNS = [n for n, _ in TRIP_FIELDS]
-TRIP_SCHEMA = T.StructType([T.StructField(n, T._parse_datatype_string(t)) for n, t in TRIP_FIELDS])
+_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType(),
+          "timestamp_ntz": T.TimestampNTZType()}
+TRIP_SCHEMA = T.StructType([T.StructField(n, _TYPES[t]) for n, t in TRIP_FIELDS])
 LINEAGE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                                T.StructField("file_row_number", T.LongType())] + TRIP_SCHEMA.fields)
 NAMED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())] + TRIP_SCHEMA.fields)
