@@ -150,3 +150,60 @@ def ungranted_tables(spark: SparkSession, root: str) -> DataFrame:
     tables = objects.where(F.upper("kind") == "TABLE")
     return (tables.join(used, F.upper(tables["object_name"]) == used["used_name"], "left_anti")
             .select("object_name", "created_seq"))
+
+
+# Reference SQL (DuckDB).  The recursive walk is bounded by the number of
+# roles, which no shortest chain can exceed.
+ROLE_CLOSURE_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT upper(granted_to) AS k, upper(grantee_name) AS g, upper(object_name) AS r
+                     FROM grants WHERE upper(granted_on) = 'ROLE'),
+rr AS (SELECT g AS src, r AS dst FROM e WHERE k = 'ROLE'),
+n AS (SELECT COUNT(DISTINCT r) + 1 AS bound FROM e),
+walk(k, g, r, depth) AS (
+  SELECT k, g, r, 1 FROM e
+  UNION
+  SELECT w.k, w.g, rr.dst, w.depth + 1 FROM walk w JOIN rr ON rr.src = w.r CROSS JOIN n WHERE w.depth < n.bound)
+SELECT k AS grantee_kind, g AS grantee_name, r AS role, CAST(MIN(depth) AS INTEGER) AS depth
+FROM walk GROUP BY 1, 2, 3
+"""
+
+ROLE_USER_COUNTS_SQL = f"""
+SELECT role, COUNT(DISTINCT grantee_name) AS n_users,
+       COUNT(DISTINCT CASE WHEN depth = 1 THEN grantee_name END) AS n_direct
+FROM ({ROLE_CLOSURE_SQL}) WHERE grantee_kind = 'USER' GROUP BY role
+"""
+
+EFFECTIVE_PRIVILEGES_SQL = f"""
+WITH closure AS ({ROLE_CLOSURE_SQL}),
+principals AS (SELECT DISTINCT upper(granted_to) AS pk, upper(grantee_name) AS pn FROM grants),
+acting AS (SELECT DISTINCT p.pk, p.pn, c.role FROM principals p JOIN closure c
+           ON c.grantee_kind = p.pk AND c.grantee_name = p.pn
+           UNION SELECT pk, pn, pn FROM principals WHERE pk = 'ROLE'),
+g AS (SELECT seq, upper(grantee_name) AS role, upper(granted_on) AS on_kind, upper(object_name) AS target,
+             upper(privilege) AS privilege FROM grants WHERE upper(granted_to) = 'ROLE'),
+tables AS (SELECT upper(object_name) AS object_name, upper(parent) AS schema_name, created_seq
+           FROM catalog_objects WHERE upper(kind) = 'TABLE'),
+schemas AS (SELECT upper(object_name) AS schema_name, upper(parent) AS database_name
+            FROM catalog_objects WHERE upper(kind) = 'SCHEMA'),
+covered AS (
+  SELECT g.role, t.object_name, t.schema_name, g.privilege FROM g JOIN tables t
+  ON (g.on_kind = 'TABLE' AND t.object_name = g.target)
+  OR (g.on_kind = 'ALL_TABLES' AND t.schema_name = g.target AND t.created_seq < g.seq)
+  OR (g.on_kind = 'FUTURE_TABLES' AND t.schema_name = g.target AND t.created_seq > g.seq)),
+expanded AS (
+  SELECT role, object_name, schema_name, privilege FROM covered WHERE privilege <> 'ALL'
+  UNION SELECT c.role, c.object_name, c.schema_name, p.privilege FROM covered c
+  CROSS JOIN (VALUES ('SELECT'), ('INSERT'), ('UPDATE'), ('DELETE')) p(privilege) WHERE c.privilege = 'ALL'),
+usage AS (SELECT DISTINCT a.pk, a.pn, g.on_kind, g.target FROM acting a JOIN g ON g.role = a.role
+          WHERE g.privilege = 'USAGE' AND g.on_kind IN ('DATABASE', 'SCHEMA'))
+SELECT DISTINCT a.pk AS principal_kind, a.pn AS principal_name, x.object_name, x.privilege
+FROM acting a JOIN expanded x ON x.role = a.role JOIN schemas s ON s.schema_name = x.schema_name
+WHERE EXISTS (SELECT 1 FROM usage u WHERE u.pk = a.pk AND u.pn = a.pn AND u.on_kind = 'DATABASE' AND u.target = s.database_name)
+  AND EXISTS (SELECT 1 FROM usage u WHERE u.pk = a.pk AND u.pn = a.pn AND u.on_kind = 'SCHEMA' AND u.target = x.schema_name)
+"""
+
+UNGRANTED_TABLES_SQL = f"""
+SELECT object_name, created_seq FROM catalog_objects t
+WHERE upper(kind) = 'TABLE'
+  AND upper(object_name) NOT IN (SELECT object_name FROM ({EFFECTIVE_PRIVILEGES_SQL}))
+"""

@@ -177,3 +177,84 @@ def language_level_counts(spark: SparkSession, root: str) -> DataFrame:
     rows = languages_rows(valid_documents(spark, root))
     return (rows.groupBy("first_language", "level_spoken")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("first_name").alias("n_people")))
+
+
+# Reference SQL (DuckDB JSON functions) for the shredding queries.
+VALID_PEOPLE_SQL = r"""
+SELECT file_name, trim(raw, ' ' || chr(9) || chr(13) || chr(10)) AS doc FROM people_docs
+WHERE starts_with(trim(raw, ' ' || chr(9) || chr(13) || chr(10)), '{')
+  AND json_valid(trim(raw, ' ' || chr(9) || chr(13) || chr(10)))
+"""
+
+PEOPLE_INVALID_DOCS_SQL = r"""
+SELECT file_name, raw FROM people_docs
+WHERE NOT coalesce(starts_with(trim(raw, ' ' || chr(9) || chr(13) || chr(10)), '{')
+                   AND json_valid(trim(raw, ' ' || chr(9) || chr(13) || chr(10))), false)
+"""
+
+PERSON_COLUMNS_SQL = """
+TRY_CAST(json_extract_string(doc, '$.id') AS BIGINT) AS id,
+json_extract_string(doc, '$.first_name') AS first_name,
+json_extract_string(doc, '$.last_name') AS last_name,
+json_extract_string(doc, '$.gender') AS gender
+"""
+
+SHRED_PEOPLE_SQL = f"""
+SELECT {PERSON_COLUMNS_SQL}, json_extract_string(doc, '$.city') AS city,
+       TRY_CAST(json_extract_string(doc, '$.job.salary') AS DECIMAL(38,0)) AS salary,
+       json_extract_string(doc, '$.job.title') AS title
+FROM ({VALID_PEOPLE_SQL})
+"""
+
+PEOPLE_LANGUAGE_ROWS_SQL = f"""
+SELECT {PERSON_COLUMNS_SQL},
+       TRY_CAST(json_extract_string(doc, '$.job.salary') AS DECIMAL(38,0)) AS salary,
+       json_extract_string(doc, '$.job.title') AS title, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(doc, '$.spoken_languages[' || pos || '].language') AS language,
+       json_extract_string(doc, '$.spoken_languages[' || pos || '].level') AS level
+FROM (SELECT doc, UNNEST(range(CAST(CASE WHEN json_type(doc, '$.spoken_languages') = 'ARRAY'
+                                    THEN json_array_length(doc, '$.spoken_languages') ELSE 0 END AS BIGINT))) AS pos
+      FROM ({VALID_PEOPLE_SQL}))
+"""
+
+PEOPLE_LANGUAGES_TABLE_SQL = f"""
+SELECT first_name, language AS first_language, level AS level_spoken FROM ({PEOPLE_LANGUAGE_ROWS_SQL})
+"""
+
+LANGUAGE_LEVEL_COUNTS_SQL = f"""
+SELECT first_language, level_spoken, COUNT(*) AS n_rows, COUNT(DISTINCT first_name) AS n_people
+FROM ({PEOPLE_LANGUAGES_TABLE_SQL}) GROUP BY 1, 2
+"""
+
+PEOPLE_ARRAY_SIZES_SQL = f"""
+SELECT TRY_CAST(json_extract_string(doc, '$.id') AS BIGINT) AS id,
+       CAST(CASE WHEN json_type(doc, '$.prev_company') = 'ARRAY' THEN json_array_length(doc, '$.prev_company') END AS INTEGER) AS n_prev_company,
+       CAST(CASE WHEN json_type(doc, '$.spoken_languages') = 'ARRAY' THEN json_array_length(doc, '$.spoken_languages') END AS INTEGER) AS n_languages
+FROM ({VALID_PEOPLE_SQL})
+"""
+
+PREV_COMPANY_SLOTS_SQL = f"""
+SELECT TRY_CAST(json_extract_string(doc, '$.id') AS BIGINT) AS id,
+       CASE WHEN json_type(doc, '$.prev_company') = 'ARRAY' THEN json_extract_string(doc, '$.prev_company[0]') END AS company_0,
+       CASE WHEN json_type(doc, '$.prev_company') = 'ARRAY' THEN json_extract_string(doc, '$.prev_company[1]') END AS company_1
+FROM ({VALID_PEOPLE_SQL})
+"""
+
+PREV_COMPANY_UNION_DISTINCT_SQL = f"""
+WITH s AS (SELECT {PERSON_COLUMNS_SQL},
+                  CASE WHEN json_type(doc, '$.prev_company') = 'ARRAY' THEN json_extract_string(doc, '$.prev_company[0]') END AS c0,
+                  CASE WHEN json_type(doc, '$.prev_company') = 'ARRAY' THEN json_extract_string(doc, '$.prev_company[1]') END AS c1
+           FROM ({VALID_PEOPLE_SQL}))
+SELECT id, first_name, last_name, c0 AS company FROM s
+UNION SELECT id, first_name, last_name, c1 FROM s
+"""
+
+LANGUAGES_UNION_ALL_SQL = f"""
+WITH d AS (SELECT doc, CASE WHEN json_type(doc, '$.spoken_languages') = 'ARRAY' THEN 1 ELSE 0 END AS is_arr
+           FROM ({VALID_PEOPLE_SQL})),
+slots AS (SELECT * FROM d CROSS JOIN (VALUES (0), (1), (2)) s(i))
+SELECT {PERSON_COLUMNS_SQL},
+       CASE WHEN is_arr = 1 THEN json_extract_string(doc, '$.spoken_languages[' || i || '].language') END AS language,
+       CASE WHEN is_arr = 1 THEN json_extract_string(doc, '$.spoken_languages[' || i || '].level') END AS level
+FROM slots
+"""

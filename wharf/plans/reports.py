@@ -92,8 +92,8 @@ def order_counts_by_customer_group(customers: DataFrame, orders: DataFrame) -> D
 
 
 def top_group_order():
-    """Most orders first; ties by nation key, then name in binary order, NULL last."""
-    return (F.col("num_orders").desc(), F.col("c_nationkey").asc(), F.col("c_name").asc_nulls_last())
+    """Most orders first; ties by nation key, then name in binary order; NULL sorts last."""
+    return (F.col("num_orders").desc(), F.col("c_nationkey").asc_nulls_last(), F.col("c_name").asc_nulls_last())
 
 
 def top_customers_by_orders(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
@@ -192,3 +192,60 @@ def dataset_clone(spark: SparkSession, root: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB) for the reports above.
+GOVERNED_NATION_SALES_SQL = """
+WITH roles(role) AS (VALUES ('DBA_JUNIOR'), ('SLS_AMERICAS'), ('ACCOUNTADMIN')),
+visible AS (SELECT DISTINCT r.role, n.n_nationkey, n.n_name FROM roles r JOIN region_entitlements e
+            ON e.sales_mgr_role = r.role JOIN nation n ON n.n_name = e.country),
+rows AS (SELECT v.role, v.n_nationkey, v.n_name,
+                CASE WHEN v.role = 'DBA_JUNIOR' THEN '*******' ELSE c.c_name END AS c_name,
+                l.l_quantity, l.l_extendedprice, l.l_discount
+         FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey
+         JOIN customer c ON o.o_custkey = c.c_custkey JOIN visible v ON c.c_nationkey = v.n_nationkey)
+SELECT role, n_nationkey, MAX(n_name) AS pais, MAX(c_name) AS max_customer, MIN(c_name) AS min_customer,
+       SUM(l_quantity) AS productos, SUM(l_extendedprice) - SUM(l_discount) AS ventas
+FROM rows GROUP BY role, n_nationkey
+"""
+
+TOP_CUSTOMERS_BY_ORDERS_SQL = """
+WITH g AS (SELECT c.c_nationkey, c.c_name, COUNT(o.o_orderkey) AS num_orders
+           FROM customer c JOIN orders o ON c.c_custkey = o.o_custkey GROUP BY 1, 2),
+r AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY num_orders DESC, c_nationkey ASC, c_name ASC NULLS LAST) AS INTEGER) AS rank,
+             c_nationkey, c_name, num_orders FROM g)
+SELECT * FROM r WHERE rank <= 100
+"""
+
+GOVERNED_TOP_CUSTOMERS_SQL = """
+WITH g AS (SELECT c.c_nationkey, '*******' AS c_name, COUNT(o.o_orderkey) AS num_orders
+           FROM customer c JOIN orders o ON c.c_custkey = o.o_custkey GROUP BY 1, 2),
+r AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY num_orders DESC, c_nationkey ASC) AS INTEGER) AS rank,
+             c_nationkey, c_name, num_orders FROM g)
+SELECT * FROM r WHERE rank <= 100
+"""
+
+VISIBLE_NATIONS_SQL = """
+SELECT DISTINCT e.sales_mgr_role AS role, n.n_nationkey, n.n_name, n.n_regionkey
+FROM region_entitlements e JOIN nation n ON n.n_name = e.country
+"""
+
+ROW_POLICY_STATIC_SQL = """
+SELECT r.role, n.n_nationkey, n.n_name, n.n_regionkey
+FROM (VALUES ('DBA_JUNIOR'), ('SLS_AMERICAS')) r(role) JOIN nation n ON n.n_name IN ('NATION_24', 'NATION_3')
+"""
+
+INSERT_ENTITLEMENTS_SQL = """
+SELECT sales_mgr_role, country FROM region_entitlements
+UNION ALL
+SELECT * FROM (VALUES ('DBA_JUNIOR', 'NATION_24'), ('DBA_JUNIOR', 'NATION_3'),
+                      ('SLS_AMERICAS', 'NATION_24'), ('SLS_AMERICAS', 'NATION_3')) v(sales_mgr_role, country)
+"""
+
+DATASET_CLONE_SQL = """
+SELECT 'customer' AS table_name, COUNT(*) AS n_rows FROM customer
+UNION ALL SELECT 'orders', COUNT(*) FROM orders
+UNION ALL SELECT 'lineitem', COUNT(*) FROM lineitem
+UNION ALL SELECT 'nation', COUNT(*) FROM nation
+UNION ALL SELECT 'region_entitlements', COUNT(*) FROM region_entitlements
+"""

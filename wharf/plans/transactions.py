@@ -97,3 +97,21 @@ def txn_clustering_depth(spark: SparkSession, root: str) -> DataFrame:
                        "pieces_read"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# Reference SQL (DuckDB) for the transaction reports.
+TRANSACTIONS_DATE_RANGE_SQL = """
+SELECT txn_id, txn_date, customer_id, quantity, price, country_cd FROM txn_records
+WHERE txn_date BETWEEN DATE '2020-09-14' AND DATE '2020-10-15'
+"""
+
+TXN_MONTHLY_AMOUNTS_SQL = """
+SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, COUNT(*) AS n_txns,
+       CAST(SUM(quantity) AS DECIMAL(30,0)) AS total_quantity,
+       CAST(SUM(quantity * price) AS DECIMAL(38,2)) AS total_amount
+FROM txn_records GROUP BY 1
+"""
+
+CLUSTER_TRANSACTIONS_SQL = """
+SELECT txn_id, txn_date, customer_id, quantity, price, country_cd FROM txn_records
+"""

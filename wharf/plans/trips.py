@@ -215,3 +215,55 @@ def csv_positional_preview(spark: SparkSession, stage_root: str, prefix: str = "
     lines = Stage(spark, stage_root).read_lines(prefix=prefix)
     return lines.withColumn("_f", clean_fields(F.col("line"))).select(
         "file_name", "line_no", *[F.get(F.col("_f"), n - 1).alias(f"c{n}") for n in (1, 2, 4, 5)])
+
+
+# Reference SQL (DuckDB) for the trip parser over the landing table.  A comma
+# is prefixed to each line so every field is matched as ',field' (DuckDB's
+# regular expressions have no look-behind).
+def _typed(i: int, name: str, type_name: str) -> str:
+    x = f"tx[{i + 1}]"
+    if type_name == "bigint":
+        return f"CASE WHEN regexp_full_match({x}, '-?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END AS {name}"
+    if type_name == "double":
+        return (f"CASE WHEN regexp_full_match({x}, '-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+                f"THEN TRY_CAST({x} AS DOUBLE) END AS {name}")
+    if type_name == "timestamp_ntz":
+        return (f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?') "
+                f"THEN TRY_CAST(replace({x}, 'T', ' ') AS TIMESTAMP) END AS {name}")
+    return f"{x} AS {name}"
+
+
+PARSED_TRIP_LINES_SQL = f"""
+SELECT file_name, line_no, line, {", ".join(_typed(i, n, t) for i, (n, t) in enumerate(TRIP_FIELDS))},
+       ({" OR ".join(f"(tx[{i + 1}] IS NOT NULL AND {n} IS NULL)" for i, (n, _) in enumerate(TRIP_FIELDS))}) AS rejected
+FROM (
+  SELECT file_name, line_no, line,
+         list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|(?:[^,\\\\]|\\\\.)*)', 1),
+                        lambda x: nullif(CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"') THEN replace(x[2:-2], '""', '"')
+                                         ELSE regexp_replace(x, '\\\\(.)', '\\1', 'g') END, '')) AS tx
+  FROM trip_lines)
+"""
+
+ACCEPTED_TRIPS_SQL = f"""
+SELECT * FROM ({PARSED_TRIP_LINES_SQL}) WHERE starts_with(file_name, 'trips/') AND NOT rejected
+"""
+
+TRIPS_REJECTED_LINES_SQL = f"""
+SELECT file_name, line_no, line FROM ({PARSED_TRIP_LINES_SQL}) WHERE starts_with(file_name, 'trips/') AND rejected
+"""
+
+TRIPS_PER_STATION_DAY_SQL = f"""
+SELECT start_station_id, CAST(starttime AS DATE) AS trip_date, COUNT(*) AS trips, SUM(tripduration) AS total_duration
+FROM ({ACCEPTED_TRIPS_SQL}) GROUP BY 1, 2
+"""
+
+TOP_START_STATIONS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, start_station_id) AS INTEGER) AS rank,
+         start_station_id, COUNT(*) AS trips
+  FROM ({ACCEPTED_TRIPS_SQL}) WHERE start_station_id IS NOT NULL GROUP BY start_station_id) WHERE rank <= 20
+"""
+
+TRIPS_ORC_ROUNDTRIP_SQL = f"""
+SELECT {", ".join(TRIP_COLUMNS)} FROM ({ACCEPTED_TRIPS_SQL})
+"""

@@ -167,3 +167,94 @@ def suspended_warehouses(spark: SparkSession, root: str) -> DataFrame:
     return (own.join(suspend, "monitor_name")
             .select(F.col("wh_key").alias("warehouse_name"), "period_month", "monitor_name",
                     "suspend_at", "suspend_immediate_at"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports above.
+COST_DETAIL_SQL = """
+SELECT warehouse_name, start_time, end_time, credits_used,
+       CAST(3.00 AS DECIMAL(3,2)) * credits_used AS dollars_used
+FROM metering_history
+"""
+
+COST_TRAILING_30D_SQL = """
+SELECT warehouse_name, SUM(credits_used_compute) AS credits_used_compute_30days,
+       CAST(3.00 AS DECIMAL(3,2)) * SUM(credits_used_compute) AS dollars_used_30days
+FROM metering_history
+WHERE start_time >= TIMESTAMP '2024-03-01 00:00:00' - INTERVAL 30 DAY
+GROUP BY warehouse_name
+"""
+
+MONTHLY_WAREHOUSE_COST_SQL = """
+SELECT warehouse_name, CAST(date_trunc('month', start_time) AS DATE) AS month,
+       SUM(credits_used) AS credits_used, CAST(3.00 AS DECIMAL(3,2)) * SUM(credits_used) AS dollars_used
+FROM metering_history GROUP BY 1, 2
+"""
+
+DAILY_WAREHOUSE_CREDITS_SQL = """
+SELECT warehouse_name, CAST(start_time AS DATE) AS usage_date, COUNT(*) AS metered_hours,
+       SUM(credits_used) AS credits_used, SUM(credits_used_compute) AS credits_used_compute,
+       SUM(credits_used_cloud_services) AS credits_used_cloud_services
+FROM metering_history GROUP BY 1, 2
+"""
+
+CURRENT_ASSIGNMENTS_SQL = """
+own AS (SELECT upper(warehouse_name) AS wh_key, arg_max(monitor_name, seq) AS monitor_name
+        FROM monitor_assignments WHERE warehouse_name IS NOT NULL GROUP BY 1),
+account AS (SELECT arg_max(monitor_name, seq) AS account_monitor
+            FROM monitor_assignments WHERE warehouse_name IS NULL)
+"""
+
+MONITOR_USAGE_SQL = f"""
+{CURRENT_ASSIGNMENTS_SQL},
+usage AS (
+  SELECT o.monitor_name, m.start_time, m.credits_used FROM metering_history m
+  JOIN own o ON upper(m.warehouse_name) = o.wh_key
+  UNION ALL
+  SELECT a.account_monitor, m.start_time, m.credits_used FROM metering_history m, account a
+  WHERE a.account_monitor IS NOT NULL),
+hourly AS (SELECT monitor_name, CAST(date_trunc('month', start_time) AS DATE) AS period_month,
+                  start_time, SUM(credits_used) AS credits FROM usage GROUP BY 1, 2, 3)
+"""
+
+QUOTA_CROSSINGS_SQL = f"""
+WITH {MONITOR_USAGE_SQL},
+totals AS (SELECT *, SUM(credits) OVER (PARTITION BY monitor_name, period_month ORDER BY start_time
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS used FROM hourly),
+hits AS (SELECT t.monitor_name, t.period_month, g.pct, g.action, t.start_time, t.used
+         FROM totals t JOIN monitor_triggers g ON g.monitor_name = t.monitor_name
+         JOIN resource_monitors r ON r.monitor_name = t.monitor_name
+         WHERE t.used * 100 >= r.credit_quota * g.pct)
+SELECT monitor_name, period_month, pct, action, MIN(start_time) AS crossed_at,
+       CAST(arg_min(used, start_time) AS DECIMAL(28,4)) AS used_at_crossing
+FROM hits GROUP BY 1, 2, 3, 4
+"""
+
+QUOTA_COVERAGE_SQL = f"""
+WITH {CURRENT_ASSIGNMENTS_SQL}
+SELECT m.warehouse_name, o.monitor_name, a.account_monitor, CAST(SUM(m.credits_used) AS DECIMAL(28,4)) AS credits_used
+FROM metering_history m LEFT JOIN own o ON upper(m.warehouse_name) = o.wh_key CROSS JOIN account a
+GROUP BY m.warehouse_name, o.monitor_name, a.account_monitor
+"""
+
+UNMONITORED_WAREHOUSES_SQL = f"""
+SELECT warehouse_name, credits_used FROM ({QUOTA_COVERAGE_SQL}) WHERE monitor_name IS NULL
+"""
+
+MONTHLY_MONITOR_USAGE_SQL = f"""
+WITH {MONITOR_USAGE_SQL}
+SELECT h.monitor_name, h.period_month, CAST(SUM(h.credits) AS DECIMAL(28,4)) AS credits_used, r.credit_quota,
+       CAST(SUM(h.credits) AS DOUBLE) * 100 / CAST(r.credit_quota AS DOUBLE) AS pct_used
+FROM hourly h JOIN resource_monitors r ON r.monitor_name = h.monitor_name
+GROUP BY h.monitor_name, h.period_month, r.credit_quota
+"""
+
+SUSPENDED_WAREHOUSES_SQL = f"""
+WITH c AS ({QUOTA_CROSSINGS_SQL}),
+{CURRENT_ASSIGNMENTS_SQL},
+s AS (SELECT monitor_name, period_month,
+             MIN(CASE WHEN action = 'suspend' THEN crossed_at END) AS suspend_at,
+             MIN(CASE WHEN action = 'suspend_immediate' THEN crossed_at END) AS suspend_immediate_at
+      FROM c WHERE action IN ('suspend', 'suspend_immediate') GROUP BY 1, 2)
+SELECT o.wh_key AS warehouse_name, s.period_month, s.monitor_name, s.suspend_at, s.suspend_immediate_at
+FROM own o JOIN s ON s.monitor_name = o.monitor_name
+"""
