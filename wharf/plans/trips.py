@@ -233,15 +233,18 @@ def _typed(i: int, name: str, type_name: str) -> str:
     return f"{x} AS {name}"
 
 
+SPLIT_TRIP_LINES_SQL = """
+SELECT file_name, line_no, line,
+       list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|(?:[^,\\\\]|\\\\.)*)', 1),
+                      lambda x: nullif(CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"') THEN replace(x[2:-2], '""', '"')
+                                       ELSE regexp_replace(x, '\\\\(.)', '\\1', 'g') END, '')) AS tx
+FROM trip_lines
+"""
+
 PARSED_TRIP_LINES_SQL = f"""
 SELECT file_name, line_no, line, {", ".join(_typed(i, n, t) for i, (n, t) in enumerate(TRIP_FIELDS))},
        ({" OR ".join(f"(tx[{i + 1}] IS NOT NULL AND {n} IS NULL)" for i, (n, _) in enumerate(TRIP_FIELDS))}) AS rejected
-FROM (
-  SELECT file_name, line_no, line,
-         list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|(?:[^,\\\\]|\\\\.)*)', 1),
-                        lambda x: nullif(CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"') THEN replace(x[2:-2], '""', '"')
-                                         ELSE regexp_replace(x, '\\\\(.)', '\\1', 'g') END, '')) AS tx
-  FROM trip_lines)
+FROM ({SPLIT_TRIP_LINES_SQL})
 """
 
 ACCEPTED_TRIPS_SQL = f"""
