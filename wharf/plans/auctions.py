@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.xml import parse_children
+from wharf.session import ensure_parallelism
 from wharf.sources.tables import read_table
 
 ANNOUNCEMENT = "AuctionAnnouncement"
@@ -22,7 +23,7 @@ AMOUNT_TYPE = "decimal(18,2)"
 
 
 def parsed_documents(spark: SparkSession, root: str) -> DataFrame:
-    docs = read_table(spark, root, "auction_docs")
+    docs = ensure_parallelism(read_table(spark, root, "auction_docs"))
     return docs.select("doc_id", "src_xml",
                        parse_children(F.col("src_xml"), list(ANNOUNCEMENT_FIELDS)).alias("_x"))
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from wharf.functions.convert import convert, rejects
 from wharf.functions.csv import clean_fields
 from wharf.operators.topk import top_k
-from wharf.session import new_work_dir
+from wharf.session import ensure_parallelism, new_work_dir
 from wharf.sources.stage import Stage
 from wharf.sources.tables import read_table
 from wharf.sources.typed_table import TypedTable
@@ -72,7 +72,8 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
 
 def landing_lines(spark: SparkSession, root: str, prefix: str = TRIP_PREFIX) -> DataFrame:
     lines = read_table(spark, root, "trip_lines")
-    return lines.where(F.startswith(F.col("file_name"), F.lit(prefix))) if prefix else lines
+    lines = lines.where(F.startswith(F.col("file_name"), F.lit(prefix))) if prefix else lines
+    return ensure_parallelism(lines)
 
 
 def accepted_trips(spark: SparkSession, root: str) -> DataFrame:

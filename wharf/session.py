@@ -36,3 +36,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder (not yet created) below the checkpoint root."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_parallelism(df, minimum: int | None = None):
+    """Spread a CPU-heavy job over the cluster when its input has too few splits.
+
+    A small landing file is one split and would be parsed by one task; such
+    input is repartitioned round-robin to the session's default parallelism.
+    Input that already has enough splits, as at scale, passes unchanged.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
