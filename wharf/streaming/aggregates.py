@@ -22,7 +22,7 @@ class StationCountsStream:
     """Running trip counts and first/last start per start station."""
 
     def __init__(self, spark: SparkSession, stage_root: str, work: str,
-                 prefix: str = trip_plans.TRIP_PREFIX, max_files_per_batch: int | None = 2):
+                 prefix: str = trip_plans.TRIP_PREFIX, max_files_per_batch: int | None = 1000):
         self.spark = spark
         self.stage = Stage(spark, stage_root)
         self.prefix = prefix

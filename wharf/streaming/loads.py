@@ -48,7 +48,7 @@ class IncrementalTripLoad:
     """Staged trip files to the typed trips table (with file name) and quarantine."""
 
     def __init__(self, spark: SparkSession, stage_root: str, work: str,
-                 prefix: str = trip_plans.TRIP_PREFIX, max_files_per_batch: int | None = 2):
+                 prefix: str = trip_plans.TRIP_PREFIX, max_files_per_batch: int | None = 1000):
         self.stage = Stage(spark, stage_root)
         self.prefix = prefix
         self.max_files = max_files_per_batch
@@ -75,7 +75,7 @@ class IncrementalPeopleLoad:
     SOURCE_SCHEMA = T.StructType([T.StructField("raw", T.StringType())])
 
     def __init__(self, spark: SparkSession, stage_root: str, work: str,
-                 prefix: str = "people/", max_files_per_batch: int | None = 1):
+                 prefix: str = "people/", max_files_per_batch: int | None = 1000):
         self.stage = Stage(spark, stage_root)
         self.prefix = prefix
         self.max_files = max_files_per_batch
@@ -99,7 +99,7 @@ class IncrementalItemLoad:
     """Staged item Parquet files to the typed item table, row numbers included."""
 
     def __init__(self, spark: SparkSession, stage_root: str, work: str, source_schema: T.StructType,
-                 prefix: str = item_plans.ITEM_PREFIX, max_files_per_batch: int | None = 1):
+                 prefix: str = item_plans.ITEM_PREFIX, max_files_per_batch: int | None = 1000):
         self.spark = spark
         self.stage = Stage(spark, stage_root)
         self.prefix = prefix
