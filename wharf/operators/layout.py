@@ -17,10 +17,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def cluster_rewrite(df: DataFrame, column: str, target: str, pieces: int | None = None) -> str:
-    """Write ``df`` clustered by ``column`` to ``target``; return the path."""
+# Rows per written file of a clustered rewrite when no piece count is given.
+ROWS_PER_PIECE = 2_000_000
+
+
+def cluster_rewrite(df: DataFrame, column: str, target: str, pieces: int | None = None,
+                    rows_per_piece: int = ROWS_PER_PIECE) -> str:
+    """Write ``df`` clustered by ``column`` to ``target``; return the path.
+
+    Without ``pieces``, the file count follows the row count (one file per
+    ``rows_per_piece`` rows, at least one per core), so files stay a
+    steady size at any scale; counting a Parquet table reads only footers.
+    """
     spark = df.sparkSession
-    n = pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if pieces is None:
+        rows = df.count()
+        pieces = max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_piece))
+    n = pieces
     (df.repartitionByRange(n, F.col(column))
        .sortWithinPartitions(column)
        .write.parquet(target))

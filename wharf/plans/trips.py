@@ -165,26 +165,31 @@ def new_trip_tables(spark: SparkSession, schema: T.StructType = TRIP_SCHEMA) ->
 def load_trips_csv(spark: SparkSession, stage_root: str) -> DataFrame:
     """Bulk-load every staged file under ``trips/`` into a new typed trips table."""
     trips, quarantine = new_trip_tables(spark)
-    bulk_load_trips(Stage(spark, stage_root), trips, quarantine)
+    bulk_load_trips(Stage(spark, stage_root), trips, quarantine).parsed.unpersist()
     return trips.read()
 
 
 def copy_trips_load_report(spark: SparkSession, stage_root: str) -> DataFrame:
+    """Load the trip files and store the per-file load report beside the tables."""
     trips, quarantine = new_trip_tables(spark)
-    return bulk_load_trips(Stage(spark, stage_root), trips, quarantine).report()
+    load = bulk_load_trips(Stage(spark, stage_root), trips, quarantine)
+    path = trips.path.rsplit("/", 1)[0] + "/load_report"
+    load.report().write.parquet(path)
+    load.parsed.unpersist()
+    return spark.read.parquet(path)
 
 
 def load_trips_named_files(spark: SparkSession, stage_root: str, files) -> DataFrame:
     """Load exactly the named staged files, whatever their prefix."""
     trips, quarantine = new_trip_tables(spark, NAMED_SCHEMA)
-    bulk_load_trips(Stage(spark, stage_root), trips, quarantine, prefix=None, files=list(files))
+    bulk_load_trips(Stage(spark, stage_root), trips, quarantine, prefix=None, files=list(files)).parsed.unpersist()
     return trips.read()
 
 
 def trip_load_with_lineage(spark: SparkSession, stage_root: str) -> DataFrame:
     """Accepted trips with source file and 1-based row number in that file."""
     trips, quarantine = new_trip_tables(spark, LINEAGE_SCHEMA)
-    bulk_load_trips(Stage(spark, stage_root), trips, quarantine)
+    bulk_load_trips(Stage(spark, stage_root), trips, quarantine).parsed.unpersist()
     return trips.read()
 
 
