@@ -7,11 +7,12 @@ well-formed are quarantined; the rest flatten to one row per root child.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.xml import parse_children
-from wharf.session import ensure_parallelism
+from wharf.session import ensure_parallelism, new_work_dir
 from wharf.sources.tables import read_table
 
 ANNOUNCEMENT = "AuctionAnnouncement"
@@ -43,13 +44,23 @@ def shred(parsed: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id", F.col("pos").cast("int").alias("pos"),
         field("SecurityType").alias("security_type"),
-        F.to_date(field("MaturityDate"), "yyyy-MM-dd").alias("maturity_date"),
+        F.try_to_date(field("MaturityDate"), F.lit("yyyy-MM-dd")).alias("maturity_date"),
         field("OfferingAmount").try_cast(AMOUNT_TYPE).alias("offering_amount"),
         field("MatureSecurityAmount").try_cast(AMOUNT_TYPE).alias("mature_security_amount"))
 
 
 def shred_auctions(spark: SparkSession, root: str) -> DataFrame:
-    return shred(parsed_documents(spark, root))
+    """Quarantine malformed documents, then flatten the well-formed ones.
+
+    Documents are parsed once; the parse is persisted for the quarantine
+    write and the flattening, which is written to its own table.
+    """
+    parsed = parsed_documents(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    work = new_work_dir(spark, "auctions")
+    parsed.where(~F.col("_x.well_formed")).select("doc_id", "src_xml").write.parquet(f"{work}/quarantine")
+    shred(parsed).write.parquet(f"{work}/announcements")
+    parsed.unpersist()
+    return spark.read.parquet(f"{work}/announcements")
 
 
 def auction_doc_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +74,7 @@ def auction_doc_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def auction_offering_by_type(spark: SparkSession, root: str) -> DataFrame:
-    rows = shred_auctions(spark, root).where(F.col("security_type").isNotNull())
+    rows = shred(parsed_documents(spark, root)).where(F.col("security_type").isNotNull())
     return (rows.groupBy("security_type")
             .agg(F.count(F.lit(1)).alias("n_announcements"),
                  F.sum("offering_amount").cast("decimal(28,2)").alias("total_offering"),
