@@ -44,7 +44,7 @@ def shred(parsed: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id", F.col("pos").cast("int").alias("pos"),
         field("SecurityType").alias("security_type"),
-        F.try_to_date(field("MaturityDate"), F.lit("yyyy-MM-dd")).alias("maturity_date"),
+        F.try_to_date(field("MaturityDate"), "yyyy-MM-dd").alias("maturity_date"),
         field("OfferingAmount").try_cast(AMOUNT_TYPE).alias("offering_amount"),
         field("MatureSecurityAmount").try_cast(AMOUNT_TYPE).alias("mature_security_amount"))
 
