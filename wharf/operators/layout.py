@@ -53,9 +53,10 @@ def piece_ranges(spark: SparkSession, path: str, column: str, rows_per_piece: in
 def clustering_depth(pieces: DataFrame) -> DataFrame:
     """Average and maximum depth over the keys at which some piece starts or ends.
 
-    Depth changes only at piece edges, so evaluating it at every ``lo``
-    (where it can rise) gives the exact maximum; the average is over those
-    edge keys, weighted equally.
+    Depth changes only at piece edges, so evaluating it at every edge key
+    gives the exact maximum; the average is over those edge keys, weighted
+    equally.  The running sum sees one row per distinct edge key, at most two
+    per piece, so its single ordered pass is bounded by the piece count.
     """
     edges = (pieces.select(F.col("lo").alias("key"), F.lit(1).alias("d"))
              .unionByName(pieces.select(F.col("hi").alias("key"), F.lit(-1).alias("d"))))
