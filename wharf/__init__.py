@@ -6,5 +6,3 @@ row policies, audits grants, analyses metering costs and quota thresholds, and
 rewrites tables clustered for fast range scans.  Every job is a Spark
 DataFrame plan; nothing is collected to the driver.
 """
-
-__all__ = ["session"]

@@ -24,7 +24,9 @@ def first_crossings(totals: DataFrame, thresholds: DataFrame, entity: str, perio
                     instant: str, used: str, reached) -> DataFrame:
     """One row per threshold row and period reached, with the first instant.
 
-    ``reached(totals_used_col, thresholds_df)`` is the crossing condition.
+    ``reached(used_column)`` is the crossing condition; it may also refer to
+    columns of ``thresholds``.  The earliest qualifying instant and its total
+    are taken together as the minimum of an (instant, total) struct.
     """
     joined = totals.join(thresholds, entity).where(reached(F.col(used)))
     keys = [entity, period] + [c for c in thresholds.columns if c != entity]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharf.functions import variant as V
+from wharf.operators.fence import fence
 from wharf.session import new_work_dir
 from wharf.sources.tables import read_table
 from wharf.sources.typed_table import TypedTable
@@ -30,8 +31,12 @@ LANGUAGE_SLOTS = 3
 
 
 def classify_documents(landed: DataFrame) -> DataFrame:
-    """(file_name, raw) -> the same plus ``doc`` (variant, NULL when invalid)."""
-    return landed.select("file_name", "raw", V.parse_object(F.col("raw")).alias("doc"))
+    """(file_name, raw) -> the same plus ``doc`` (variant, NULL when invalid).
+
+    Fenced, so the valid/invalid filters use the parsed value instead of
+    parsing every document a second time.
+    """
+    return fence(landed.select("file_name", "raw", V.parse_object(F.col("raw")).alias("doc")))
 
 
 def raw_documents(classified: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from wharf.functions.convert import convert, rejects
 from wharf.functions.csv import clean_fields
+from wharf.operators.fence import fence
 from wharf.operators.topk import top_k
 from wharf.session import ensure_parallelism, new_work_dir
 from wharf.sources.stage import Stage
@@ -57,7 +58,9 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, line) -> the same plus 16 typed fields and ``rejected``.
 
     The record is split once into an array of field texts; each typed column
-    is computed once and referenced by the reject test, never recomputed.
+    is computed once and referenced by the reject test, never recomputed.  The
+    result is fenced, so filters on it (accepted or rejected) run on parsed
+    rows instead of re-parsing at the scan.
     """
     split = lines.select("file_name", "line_no", "line", clean_fields(F.col("line")).alias("_f"))
     typed = split.select("file_name", "line_no", "line", "_f",
@@ -67,7 +70,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     for i, (n, _) in enumerate(TRIP_FIELDS):
         r = rejects(F.get(F.col("_f"), i), F.col(n))
         bad = r if bad is None else (bad | r)
-    return typed.select("file_name", "line_no", "line", *TRIP_COLUMNS, bad.alias("rejected"))
+    return fence(typed.select("file_name", "line_no", "line", *TRIP_COLUMNS, bad.alias("rejected")))
 
 
 def landing_lines(spark: SparkSession, root: str, prefix: str = TRIP_PREFIX) -> DataFrame:
