@@ -74,7 +74,8 @@ class QuotaCrossingsStream:
         crossings.write.mode("overwrite").parquet(self.result)
 
     def run(self) -> None:
-        reader = self.spark.readStream.schema(self.schema)
+        Stage(self.spark, self.source).ensure_folder("")
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         metering = reader.parquet(self.source)
