@@ -98,3 +98,16 @@ def test_json_rules(spark):
     assert [(r.pos, r.language, r.level) for r in langs] == [(0, "es", "B")]
     sizes = valid.select(V.array_length(F.col("doc"), "$.prev_company").alias("n")).collect()
     assert sorted((r.n is None) for r in sizes) == [True, True]
+
+
+def test_to_array_and_epoch_units(spark):
+    import datetime as dt
+    from wharf.functions.dates import date_from_epoch
+    df = spark.createDataFrame([('[1,2]',), ('"x"',), (None,)], "j string")
+    out = [r.n for r in df.select(F.array_size(V.to_array(F.try_parse_json("j"))).alias("n")).collect()]
+    assert out == [2, 1, None]
+    e = spark.createDataFrame([(86_400 * 3 + 5,), (0,), (None,)], "s bigint")
+    got = [r.d for r in e.select(date_from_epoch(F.col("s")).alias("d")).collect()]
+    assert got == [dt.date(1970, 1, 4), dt.date(1970, 1, 1), None]
+    ms = e.select(date_from_epoch(F.col("s") * 1000, "ms").alias("d")).first().d
+    assert ms == dt.date(1970, 1, 4)

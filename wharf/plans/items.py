@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wharf.functions.dates import date_from_epoch
 from wharf.operators.topk import top_k_per_group
 from wharf.session import new_work_dir
 from wharf.sources.stage import Stage
@@ -40,7 +41,7 @@ REJECTS_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
 
 def epoch_seconds_to_date(seconds: Column) -> Column:
     """Calendar (UTC) date of epoch seconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    return date_from_epoch(seconds, "s")
 
 
 def staged_records(stage: Stage, prefix: str = ITEM_PREFIX) -> DataFrame:

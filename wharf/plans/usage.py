@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.functions.dates import month_start
 from wharf.operators.thresholds import first_crossings, running_totals
 from wharf.sources.tables import read_table
 
@@ -83,7 +84,7 @@ def scalar_row(one_row: DataFrame) -> DataFrame:
 
 
 def month_of(ts: Column) -> Column:
-    return F.trunc(ts.cast("date"), "month")
+    return month_start(ts)
 
 
 def monitor_hourly_usage(metering: DataFrame, assignments: DataFrame) -> DataFrame:
