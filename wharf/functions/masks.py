@@ -2,8 +2,8 @@
 
 A hash mask maps equal values to equal outputs, keeps NULL as NULL and reduces
 the hash so it fits the masked column's type.  The hash input is the value's
-canonical decimal text plus an optional salt, so ``-0.0`` and ``0.0`` agree and
-an unsalted balance cannot be recovered by hashing guesses when a salt is set.
+canonical text plus an optional salt, so ``-0.0`` and ``0.0`` agree, and with
+a secret salt a balance cannot be recovered by hashing guesses.
 """
 
 from __future__ import annotations
@@ -24,8 +24,13 @@ def text_mask(value: str = MASKED_TEXT):
 
 
 def stable_hash(col: Column, salt: str = "") -> Column:
-    """A non-negative 63-bit hash of the value's canonical text."""
-    canonical = col.cast("decimal(38,9)").cast("string")
+    """A non-negative 63-bit hash of the value's canonical text.
+
+    Zero of either sign hashes as ``0``; any other value hashes its own text,
+    which for floating point is the shortest text that reads back exactly, so
+    equal values always agree and no value can overflow a cast.
+    """
+    canonical = F.when(col == 0, F.lit("0")).otherwise(col.cast("string"))
     digest = F.md5(F.concat(F.lit(salt), canonical))
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
