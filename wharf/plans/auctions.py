@@ -7,12 +7,11 @@ well-formed are quarantined; the rest flatten to one row per root child.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.xml import parse_children
-from wharf.session import ensure_parallelism, new_work_dir
+from wharf.session import ensure_parallelism, materialize, new_work_dir
 from wharf.sources.tables import read_table
 
 ANNOUNCEMENT = "AuctionAnnouncement"
@@ -52,14 +51,13 @@ def shred(parsed: DataFrame) -> DataFrame:
 def shred_auctions(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine malformed documents, then flatten the well-formed ones.
 
-    Documents are parsed once; the parse is persisted for the quarantine
-    write and the flattening, which is written to its own table.
+    Documents are parsed once and written with their parse; the quarantine
+    and the flattened announcements are both derived from that table.
     """
-    parsed = parsed_documents(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = materialize(parsed_documents(spark, root), "auction-parse")
     work = new_work_dir(spark, "auctions")
     parsed.where(~F.col("_x.well_formed")).select("doc_id", "src_xml").write.parquet(f"{work}/quarantine")
     shred(parsed).write.parquet(f"{work}/announcements")
-    parsed.unpersist()
     return spark.read.parquet(f"{work}/announcements")
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,12 +73,13 @@ def load_items(stage: Stage, table: TypedTable, rejects: TypedTable,
 
     ``load_date`` is omitted from the insert, so the column default fills it:
     one timestamp for the whole load, taken on the driver when the load runs.
-    Returns the typed records with a ``rejected`` flag, persisted for load
-    reports; the caller unpersists it.
+    Returns the typed records with a ``rejected`` flag for load reports; the
+    casts are cheap, so each use re-reads the columnar stage rather than
+    caching the whole load on executors.
     """
     stamp = load_time or dt.datetime.now()
     typed = typed_items(staged_records(stage, prefix))
-    flagged = typed.withColumn("rejected", too_long(typed)).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = typed.withColumn("rejected", too_long(typed))
     default = {"load_date": F.lit(stamp).cast("timestamp_ntz")}
     table.append(flagged.where(~F.col("rejected"))
                  .select(*[default.get(f.name, F.col(f.name)).alias(f.name) for f in table.schema.fields]))
@@ -96,7 +96,7 @@ def new_item_tables(spark: SparkSession) -> tuple[TypedTable, TypedTable]:
 
 def load_item_values(spark: SparkSession, stage_root: str) -> DataFrame:
     table, rejects = new_item_tables(spark)
-    load_items(Stage(spark, stage_root), table, rejects).unpersist()
+    load_items(Stage(spark, stage_root), table, rejects)
     return table.read()
 
 
@@ -111,7 +111,6 @@ def copy_items_load_report(spark: SparkSession, stage_root: str) -> DataFrame:
     path = table.path.rsplit("/", 1)[0] + "/load_report"
     per_file.select("file", status.alias("status"), "rows_parsed", "rows_loaded",
                     (F.col("rows_parsed") - F.col("rows_loaded")).alias("errors_seen")).write.parquet(path)
-    flagged.unpersist()
     return spark.read.parquet(path)
 
 

@@ -8,13 +8,12 @@ double.  Rows that do not conform are quarantined with the reason.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharf.operators.conform import Column, conform_text, schema_of
-from wharf.session import new_work_dir
+from wharf.session import materialize, new_work_dir
 from wharf.sources.typed_table import TypedTable
 
 
@@ -47,12 +46,11 @@ def read_sales_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_store_sales(spark: SparkSession, files_path: str, table: TypedTable, quarantine: TypedTable) -> DataFrame:
-    conformed = conform_text(read_sales_files(spark, files_path), STORE_SALES_COLUMNS, keep=("file_name",)) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    conformed = materialize(conform_text(read_sales_files(spark, files_path), STORE_SALES_COLUMNS,
+                                         keep=("file_name",)), "sales-conform", ("rejected",))
     table.append(conformed.where(~F.col("rejected")).select(*[c.name for c in STORE_SALES_COLUMNS]))
     quarantine.append(conformed.where(F.col("rejected")).select(
         "file_name", "reason", *[F.col(f"raw_{c.name}").alias(c.name) for c in STORE_SALES_COLUMNS]))
-    conformed.unpersist()
     return table.read()
 
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,7 @@ from wharf.functions.convert import convert, rejects
 from wharf.functions.csv import clean_fields
 from wharf.operators.fence import fence
 from wharf.operators.topk import top_k
-from wharf.session import ensure_parallelism, new_work_dir
+from wharf.session import ensure_parallelism, materialize, new_work_dir
 from wharf.sources.stage import Stage
 from wharf.sources.tables import read_table
 from wharf.sources.typed_table import TypedTable
@@ -147,11 +146,12 @@ def bulk_load_trips(stage: Stage, trips: TypedTable, quarantine: TypedTable,
                     prefix: str | None = TRIP_PREFIX, files=None) -> TripLoad:
     """Parse staged trip files once, append accepted rows and quarantine the rest.
 
-    The parsed lines are persisted (memory, spilling to disk) so the two
-    appends and the load report share one read of the staged files.
+    The parsed lines are written once, partitioned by ``rejected``, below the
+    load's work folder; the appends and the load report read that table
+    (pruned to their partition and columns) instead of parsing again.
     """
     lines = stage.read_lines(prefix=prefix, files=files)
-    parsed = parse_trip_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = materialize(parse_trip_lines(lines), "trip-parse", ("rejected",))
     lineage = {"file_name": F.col("file_name"), "file_row_number": F.col("line_no")}
     trips.append(parsed.where(~F.col("rejected"))
                  .select(*[lineage.get(f.name, F.col(f.name)).alias(f.name) for f in trips.schema.fields]))
@@ -168,7 +168,7 @@ def new_trip_tables(spark: SparkSession, schema: T.StructType = TRIP_SCHEMA) ->
 def load_trips_csv(spark: SparkSession, stage_root: str) -> DataFrame:
     """Bulk-load every staged file under ``trips/`` into a new typed trips table."""
     trips, quarantine = new_trip_tables(spark)
-    bulk_load_trips(Stage(spark, stage_root), trips, quarantine).parsed.unpersist()
+    bulk_load_trips(Stage(spark, stage_root), trips, quarantine)
     return trips.read()
 
 
@@ -178,21 +178,21 @@ def copy_trips_load_report(spark: SparkSession, stage_root: str) -> DataFrame:
     load = bulk_load_trips(Stage(spark, stage_root), trips, quarantine)
     path = trips.path.rsplit("/", 1)[0] + "/load_report"
     load.report().write.parquet(path)
-    load.parsed.unpersist()
+    load
     return spark.read.parquet(path)
 
 
 def load_trips_named_files(spark: SparkSession, stage_root: str, files) -> DataFrame:
     """Load exactly the named staged files, whatever their prefix."""
     trips, quarantine = new_trip_tables(spark, NAMED_SCHEMA)
-    bulk_load_trips(Stage(spark, stage_root), trips, quarantine, prefix=None, files=list(files)).parsed.unpersist()
+    bulk_load_trips(Stage(spark, stage_root), trips, quarantine, prefix=None, files=list(files))
     return trips.read()
 
 
 def trip_load_with_lineage(spark: SparkSession, stage_root: str) -> DataFrame:
     """Accepted trips with source file and 1-based row number in that file."""
     trips, quarantine = new_trip_tables(spark, LINEAGE_SCHEMA)
-    bulk_load_trips(Stage(spark, stage_root), trips, quarantine).parsed.unpersist()
+    bulk_load_trips(Stage(spark, stage_root), trips, quarantine)
     return trips.read()
 
 
@@ -210,7 +210,7 @@ def trips_truncate_reload(spark: SparkSession, stage_root: str, earlier: DataFra
     for _ in range(runs):
         trips.truncate()
         quarantine.truncate()
-        bulk_load_trips(stage, trips, quarantine).parsed.unpersist()
+        bulk_load_trips(stage, trips, quarantine)
     return trips.read()
 
 

@@ -49,3 +49,18 @@ def ensure_parallelism(df, minimum: int | None = None):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df, label: str, partition_by: tuple[str, ...] = ()):
+    """Write ``df`` once to a fresh folder below the checkpoint root; read it back.
+
+    Used where an expensive result feeds several writes: the work runs once,
+    the lineage is cut at shared storage (so a lost executor costs a re-read,
+    not a recompute), and readers get column pruning and partition pruning.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
