@@ -162,7 +162,7 @@ def top_items_per_store(spark: SparkSession, root: str, k: int = 5) -> DataFrame
 # Reference SQL (DuckDB) for the landing-table item reports.
 ITEM_DAILY_STORE_UNITS_SQL = """
 SELECT store_id, CAST(DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER) AS DATE) AS date,
-       SUM(value) AS units, COUNT(*) AS n_records
+       CAST(SUM(value) AS BIGINT) AS units, COUNT(*) AS n_records
 FROM item_values GROUP BY 1, 2
 """
 
@@ -170,7 +170,7 @@ TOP_ITEMS_PER_STORE_SQL = """
 SELECT store_id, rank, item_id, units FROM (
   SELECT store_id, item_id, units,
          CAST(ROW_NUMBER() OVER (PARTITION BY store_id ORDER BY units DESC, item_id) AS INTEGER) AS rank
-  FROM (SELECT store_id, item_id, coalesce(SUM(value), 0) AS units FROM item_values
+  FROM (SELECT store_id, item_id, CAST(coalesce(SUM(value), 0) AS BIGINT) AS units FROM item_values
         WHERE store_id IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2))
 WHERE rank <= 5
 """

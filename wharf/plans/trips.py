@@ -265,7 +265,8 @@ SELECT file_name, line_no, line FROM ({PARSED_TRIP_LINES_SQL}) WHERE starts_with
 """
 
 TRIPS_PER_STATION_DAY_SQL = f"""
-SELECT start_station_id, CAST(starttime AS DATE) AS trip_date, COUNT(*) AS trips, SUM(tripduration) AS total_duration
+SELECT start_station_id, CAST(starttime AS DATE) AS trip_date, COUNT(*) AS trips,
+       CAST(SUM(tripduration) AS BIGINT) AS total_duration
 FROM ({ACCEPTED_TRIPS_SQL}) GROUP BY 1, 2
 """
 

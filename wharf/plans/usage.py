@@ -173,13 +173,13 @@ def suspended_warehouses(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB, tables as views under their names) for the reports above.
 COST_DETAIL_SQL = """
 SELECT warehouse_name, start_time, end_time, credits_used,
-       CAST(3.00 AS DECIMAL(3,2)) * credits_used AS dollars_used
+       CAST(CAST(3.00 AS DECIMAL(3,2)) * credits_used AS DECIMAL(22,6)) AS dollars_used
 FROM metering_history
 """
 
 COST_TRAILING_30D_SQL = """
-SELECT warehouse_name, SUM(credits_used_compute) AS credits_used_compute_30days,
-       CAST(3.00 AS DECIMAL(3,2)) * SUM(credits_used_compute) AS dollars_used_30days
+SELECT warehouse_name, CAST(SUM(credits_used_compute) AS DECIMAL(28,4)) AS credits_used_compute_30days,
+       CAST(CAST(3.00 AS DECIMAL(3,2)) * SUM(credits_used_compute) AS DECIMAL(32,6)) AS dollars_used_30days
 FROM metering_history
 WHERE start_time >= TIMESTAMP '2024-03-01 00:00:00' - INTERVAL 30 DAY
 GROUP BY warehouse_name
@@ -187,14 +187,16 @@ GROUP BY warehouse_name
 
 MONTHLY_WAREHOUSE_COST_SQL = """
 SELECT warehouse_name, CAST(date_trunc('month', start_time) AS DATE) AS month,
-       SUM(credits_used) AS credits_used, CAST(3.00 AS DECIMAL(3,2)) * SUM(credits_used) AS dollars_used
+       CAST(SUM(credits_used) AS DECIMAL(28,4)) AS credits_used,
+       CAST(CAST(3.00 AS DECIMAL(3,2)) * SUM(credits_used) AS DECIMAL(32,6)) AS dollars_used
 FROM metering_history GROUP BY 1, 2
 """
 
 DAILY_WAREHOUSE_CREDITS_SQL = """
 SELECT warehouse_name, CAST(start_time AS DATE) AS usage_date, COUNT(*) AS metered_hours,
-       SUM(credits_used) AS credits_used, SUM(credits_used_compute) AS credits_used_compute,
-       SUM(credits_used_cloud_services) AS credits_used_cloud_services
+       CAST(SUM(credits_used) AS DECIMAL(28,4)) AS credits_used,
+       CAST(SUM(credits_used_compute) AS DECIMAL(28,4)) AS credits_used_compute,
+       CAST(SUM(credits_used_cloud_services) AS DECIMAL(28,4)) AS credits_used_cloud_services
 FROM metering_history GROUP BY 1, 2
 """
 
