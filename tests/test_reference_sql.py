@@ -50,6 +50,8 @@ CASES = [
     ("languages_union_all", people.languages_union_all, people.LANGUAGES_UNION_ALL_SQL),
     ("item_daily_store_units", items.item_daily_store_units, items.ITEM_DAILY_STORE_UNITS_SQL),
     ("top_items_per_store", items.top_items_per_store, items.TOP_ITEMS_PER_STORE_SQL),
+    ("metering_duplicates", usage.metering_duplicates, usage.METERING_DUPLICATES_SQL),
+    ("people_city_changes", people.people_city_changes, people.PEOPLE_CITY_CHANGES_SQL),
 ]
 
 DATASETS = [d for d in ("sf0.01", "odd") if os.path.isdir(os.path.join(data_dir(), d))]

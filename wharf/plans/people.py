@@ -263,3 +263,27 @@ SELECT {PERSON_COLUMNS_SQL},
        CASE WHEN is_arr = 1 THEN json_extract_string(doc, '$.spoken_languages[' || i || '].level') END AS level
 FROM slots
 """
+
+
+def people_city_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Person ids whose valid documents disagree on the city.
+
+    Documents are resent, sometimes with a changed city; a person with more
+    than one distinct non-NULL city needs the latest document picked before
+    loading into a dimension table.
+    """
+    d = F.col("doc")
+    docs = valid_documents(spark, root).select(V.get(d, "$.id", "bigint").alias("id"),
+                                               V.get(d, "$.city", "string").alias("city"))
+    return (docs.where(F.col("id").isNotNull())
+            .groupBy("id").agg(F.count(F.lit(1)).alias("n_documents"),
+                               F.count_distinct("city").alias("n_cities"))
+            .where(F.col("n_cities") > 1))
+
+
+PEOPLE_CITY_CHANGES_SQL = f"""
+SELECT id, COUNT(*) AS n_documents, COUNT(DISTINCT city) AS n_cities FROM (
+  SELECT TRY_CAST(json_extract_string(doc, '$.id') AS BIGINT) AS id,
+         json_extract_string(doc, '$.city') AS city FROM ({VALID_PEOPLE_SQL}))
+WHERE id IS NOT NULL GROUP BY id HAVING COUNT(DISTINCT city) > 1
+"""

@@ -261,3 +261,19 @@ s AS (SELECT monitor_name, period_month,
 SELECT o.wh_key AS warehouse_name, s.period_month, s.monitor_name, s.suspend_at, s.suspend_immediate_at
 FROM own o JOIN s ON s.monitor_name = o.monitor_name
 """
+
+
+def metering_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Metering rows stored more than once, with their copy count.
+
+    Cost reports count every stored row, so a row loaded twice bills twice;
+    this lists such rows (all columns equal) for review.
+    """
+    m = read_table(spark, root, "metering_history")
+    return (m.groupBy(*m.columns).agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1))
+
+
+METERING_DUPLICATES_SQL = """
+SELECT *, COUNT(*) AS copies FROM metering_history GROUP BY ALL HAVING COUNT(*) > 1
+"""
