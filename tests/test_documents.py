@@ -7,6 +7,8 @@ import os
 import xml.dom.minidom
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -49,24 +51,41 @@ def test_malformed_document_is_quarantined(spark):
     assert [r[0] for r in bad] == [4]
 
 
-def test_shred_matches_independent_parser(spark):
-    root = os.path.join(data_dir(), "sf0.01")
-    got = sorted((r.doc_id, r.pos, r.security_type) for r in auctions.shred_auctions(spark, root).collect())
-    want = []
-    for r in spark.read.parquet(f"{root}/auction_docs.parquet").collect():
+def _minidom_rows(docs):
+    """Expected shredded rows computed with a second, independent XML parser."""
+    def text(node):
+        return "".join(t.data for t in node.childNodes if t.nodeType in (t.TEXT_NODE, t.CDATA_SECTION_NODE))
+
+    out = []
+    for doc_id, src in docs:
         try:
-            dom = xml.dom.minidom.parseString(r.src_xml.encode("utf-8"))
+            dom = xml.dom.minidom.parseString(src.encode("utf-8"))
         except Exception:
             continue
         kids = [n for n in dom.documentElement.childNodes if n.nodeType == n.ELEMENT_NODE]
         for pos, k in enumerate(kids):
-            st = None
+            vals = {}
             if k.tagName == "AuctionAnnouncement":
-                found = [n for n in k.childNodes if n.nodeType == n.ELEMENT_NODE and n.tagName == "SecurityType"]
-                if found:
-                    st = "".join(t.data for t in found[0].childNodes if t.nodeType == t.TEXT_NODE)
-            want.append((r.doc_id, pos, st))
-    assert got == sorted(want)
+                for tag in auctions.ANNOUNCEMENT_FIELDS:
+                    found = [n for n in k.childNodes if n.nodeType == n.ELEMENT_NODE and n.tagName == tag]
+                    vals[tag] = text(found[0]) if found else None
+            st, md, oa, ma = (vals.get(t) for t in auctions.ANNOUNCEMENT_FIELDS)
+            try:
+                md = dt.date.fromisoformat(md) if md else None
+            except ValueError:
+                md = None
+            oa = Decimal(oa).quantize(Decimal("0.01")) if oa else None
+            ma = Decimal(ma).quantize(Decimal("0.01")) if ma else None
+            out.append((doc_id, pos, st, md, oa, ma))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shred_matches_independent_parser(spark, folder):
+    root = os.path.join(data_dir(), folder)
+    got = sorted((tuple(r) for r in auctions.shred_auctions(spark, root).collect()), key=repr)
+    docs = [(r.doc_id, r.src_xml) for r in spark.read.parquet(f"{root}/auction_docs.parquet").collect()]
+    assert got == sorted(_minidom_rows(docs), key=repr)
 
 
 def test_summary_counts_agree_with_shredded_rows(spark):
