@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, duck
 from wharf.plans import people, trips
-from wharf.session import new_work_dir
 from wharf.sources.stage import Stage
 from wharf.streaming.loads import IncrementalTripLoad
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from wharf.plans import trips as trip_plans
 from wharf.plans import usage as usage_plans
 from wharf.sources.stage import Stage
-from wharf.streaming.loads import run_available, stream_files
+from wharf.streaming.loads import stream_files
 
 
 class StationCountsStream:
