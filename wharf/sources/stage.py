@@ -34,11 +34,12 @@ def relative_name(path: Column, stage_root_qualified: str) -> Column:
 
 
 class Stage:
-    """A named file location with a default set of reader options."""
+    """A named file location; text records end at ``record_delimiter``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, record_delimiter: str = "\n"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.record_delimiter = record_delimiter
         self.qualified_root = _qualified(spark, self.root)
 
     def prefix_path(self, prefix: str = "") -> str:
@@ -97,7 +98,7 @@ class Stage:
         else:
             paths = [self.prefix_path(prefix or "")]
             reader = self.spark.read.option("recursiveFileLookup", "true")
-        raw = reader.text(paths).select(
+        raw = reader.option("lineSep", self.record_delimiter).text(paths).select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_rid"),

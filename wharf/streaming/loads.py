@@ -26,6 +26,8 @@ def stream_files(stage: Stage, fmt: str, prefix: str, max_files_per_batch: int |
                  schema: T.StructType | None = None) -> DataFrame:
     stage.ensure_folder(prefix)
     reader = stage.spark.readStream.format(fmt).option("recursiveFileLookup", "true")
+    if fmt == "text":
+        reader = reader.option("lineSep", stage.record_delimiter)
     if schema is not None:
         reader = reader.schema(schema)
     if max_files_per_batch:
