@@ -130,3 +130,12 @@ def test_to_array_and_epoch_units(spark):
     assert got == [dt.date(1970, 1, 4), dt.date(1970, 1, 1), None]
     ms = e.select(date_from_epoch(F.col("s") * 1000, "ms").alias("d")).first().d
     assert ms == dt.date(1970, 1, 4)
+
+
+def test_nth_child_by_tag(spark):
+    from wharf.functions.xml import nth_child
+    p = parsed(spark).where("doc_id = 1")
+    row = p.select(nth_child(F.col("_x.children"), "AuctionAnnouncement", 0)["SecurityType"].alias("a"),
+                   nth_child(F.col("_x.children"), "AuctionAnnouncement", 1).alias("b"),
+                   nth_child(F.col("_x.children"), "Remark", 0)["tag"].alias("c")).first()
+    assert (row.a, row.b, row.c) == ("Bill & Note", None, "Remark")

@@ -65,3 +65,8 @@ def child_records(fields: Sequence[str]):
 
 def parse_children(xml: Column, fields: Sequence[str]) -> Column:
     return child_records(fields)(xml)
+
+
+def nth_child(children: Column, tag: str, n: int = 0) -> Column:
+    """The ``n``-th (from 0) parsed child with ``tag``; NULL when there is none."""
+    return F.get(F.filter(children, lambda c: c["tag"] == tag), n)

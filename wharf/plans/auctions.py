@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.functions.xml import parse_children
+from wharf.functions.xml import nth_child, parse_children
 from wharf.session import ensure_parallelism, materialize, new_work_dir
 from wharf.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def auction_doc_summary(spark: SparkSession, root: str) -> DataFrame:
         "doc_id",
         F.coalesce(F.array_size("_x.children"), F.lit(0)).cast("int").alias("n_children"),
         F.coalesce(F.array_size(anns), F.lit(0)).cast("int").alias("n_announcements"),
-        F.get(anns, 0)["SecurityType"].alias("first_security_type"))
+        nth_child(F.col("_x.children"), ANNOUNCEMENT, 0)["SecurityType"].alias("first_security_type"))
 
 
 def auction_offering_by_type(spark: SparkSession, root: str) -> DataFrame:
