@@ -109,3 +109,29 @@ def test_raw_documents_equal_source_json(spark):
     want = sorted(canonical(doc) for _, doc in valid)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_batch_failure_then_restart_counts_once(spark, tmp_path):
+    stage = str(tmp_path / "stage")
+    write_gzip(f"{stage}/trips/a.csv.gz", [GOOD, GOOD, BAD])
+
+    class FailsOnce(IncrementalTripLoad):
+        failed = False
+
+        def _batch(self, batch, batch_id):
+            super()._batch(batch, batch_id)
+            if not FailsOnce.failed:
+                FailsOnce.failed = True
+                raise RuntimeError("simulated failure after the batch wrote its output")
+
+    work = str(tmp_path / "work")
+    first = FailsOnce(spark, stage, work)
+    try:
+        first.run()
+    except Exception:
+        pass
+    assert FailsOnce.failed
+    again = IncrementalTripLoad(spark, stage, work)
+    again.run()
+    again.run()
+    assert again.trips.read().count() == 2 and again.quarantine.read().count() == 1

@@ -18,7 +18,8 @@ class BatchTable:
         self.schema = schema
 
     def create(self) -> "BatchTable":
-        self.spark.createDataFrame([], self.schema).write.mode("errorifexists") \
+        """Create the table if missing; an existing one (a restart) is kept."""
+        self.spark.createDataFrame([], self.schema).write.mode("ignore") \
             .parquet(f"{self.path}/batch_id=-1")
         return self
 
