@@ -52,6 +52,8 @@ CASES = [
     ("top_items_per_store", items.top_items_per_store, items.TOP_ITEMS_PER_STORE_SQL),
     ("metering_duplicates", usage.metering_duplicates, usage.METERING_DUPLICATES_SQL),
     ("people_city_changes", people.people_city_changes, people.PEOPLE_CITY_CHANGES_SQL),
+    ("station_day_top_routes", trips.station_day_top_routes, trips.STATION_DAY_TOP_ROUTES_SQL),
+    ("item_weekly_store_units", items.item_weekly_store_units, items.ITEM_WEEKLY_STORE_UNITS_SQL),
 ]
 
 DATASETS = [d for d in ("sf0.01", "odd") if os.path.isdir(os.path.join(data_dir(), d))]

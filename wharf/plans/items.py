@@ -174,3 +174,17 @@ SELECT store_id, rank, item_id, units FROM (
         WHERE store_id IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2))
 WHERE rank <= 5
 """
+
+
+def item_weekly_store_units(spark: SparkSession, root: str) -> DataFrame:
+    """Units and records per store and week (weeks start on Monday)."""
+    return (landed_items(spark, root)
+            .groupBy("store_id", F.trunc("date", "week").alias("week"))
+            .agg(F.sum("value").alias("units"), F.count(F.lit(1)).alias("n_records")))
+
+
+ITEM_WEEKLY_STORE_UNITS_SQL = """
+SELECT store_id, CAST(date_trunc('week', DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER)) AS DATE) AS week,
+       CAST(SUM(value) AS BIGINT) AS units, COUNT(*) AS n_records
+FROM item_values GROUP BY 1, 2
+"""

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from wharf.functions.convert import convert, rejects
 from wharf.functions.csv import clean_fields
 from wharf.operators.fence import fence
-from wharf.operators.topk import top_k
+from wharf.operators.topk import top_k, top_k_per_group
 from wharf.session import ensure_parallelism, materialize, new_work_dir
 from wharf.sources.stage import Stage
 from wharf.sources.tables import read_table
@@ -280,3 +280,30 @@ SELECT * FROM (
 TRIPS_ORC_ROUNDTRIP_SQL = f"""
 SELECT {", ".join(TRIP_COLUMNS)} FROM ({ACCEPTED_TRIPS_SQL})
 """
+
+
+def station_day_top_routes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` most frequent (start, end) station pairs per start date.
+
+    Trips are counted per (date, start, end) first, so the per-date top-k
+    sees one row per route; ties go to the smaller start, then end station.
+    """
+    t = accepted_trips(spark, root).where(F.col("starttime").isNotNull()
+                                          & F.col("start_station_id").isNotNull()
+                                          & F.col("end_station_id").isNotNull())
+    routes = (t.groupBy(F.col("starttime").cast("date").alias("trip_date"), "start_station_id", "end_station_id")
+              .agg(F.count(F.lit(1)).alias("trips")))
+    order = [F.col("trips").desc(), F.col("start_station_id").asc(), F.col("end_station_id").asc()]
+    return top_k_per_group(routes, ["trip_date"], k, order) \
+        .select("trip_date", "rank", "start_station_id", "end_station_id", "trips")
+
+
+STATION_DAY_TOP_ROUTES_SQL = f"""
+SELECT trip_date, rank, start_station_id, end_station_id, trips FROM (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY trip_date ORDER BY trips DESC, start_station_id, end_station_id) AS INTEGER) AS rank
+  FROM (SELECT CAST(starttime AS DATE) AS trip_date, start_station_id, end_station_id, COUNT(*) AS trips
+        FROM ({ACCEPTED_TRIPS_SQL})
+        WHERE starttime IS NOT NULL AND start_station_id IS NOT NULL AND end_station_id IS NOT NULL
+        GROUP BY 1, 2, 3))
+WHERE rank <= 3
+"""
