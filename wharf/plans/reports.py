@@ -8,6 +8,8 @@ may see.  Nations carry the entitlement row policy, customers the name mask
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,14 +174,14 @@ def clone_dataset(spark: SparkSession, ds: GovernedDataset, target: str) -> Gove
     """Write full, unfiltered copies of every table and rebind the policies.
 
     The copy's row policy reads the copy's entitlement table, so later writes
-    to either dataset leave the other unchanged.
+    to either dataset leave the other unchanged.  The tables are copied as
+    concurrent Spark jobs, so small tables do not wait behind the fact table.
     """
-    copies = {}
-    for name, df in ds.tables.items():
-        path = f"{target.rstrip('/')}/{name}"
-        df.write.parquet(path)
-        copies[name] = spark.read.parquet(path)
-    return bind_report_policies(copies)
+    paths = {name: f"{target.rstrip('/')}/{name}" for name in ds.tables}
+    with ThreadPoolExecutor(max_workers=len(paths)) as pool:
+        for job in [pool.submit(df.write.parquet, paths[name]) for name, df in ds.tables.items()]:
+            job.result()
+    return bind_report_policies({name: spark.read.parquet(path) for name, path in paths.items()})
 
 
 def dataset_clone(spark: SparkSession, root: str) -> DataFrame:
