@@ -135,3 +135,12 @@ def test_batch_failure_then_restart_counts_once(spark, tmp_path):
     again.run()
     again.run()
     assert again.trips.read().count() == 2 and again.quarantine.read().count() == 1
+
+
+def test_names_with_spaces_and_symbols(spark, tmp_path):
+    stage = tmp_path / "stage"
+    (stage / "trips" / "a b").mkdir(parents=True)
+    (stage / "trips" / "a b" / "f+1 %.csv").write_text("x\ny\n")
+    s = Stage(spark, str(stage))
+    assert {r.file_name for r in s.read_lines(prefix="trips/").collect()} == {"trips/a b/f+1 %.csv"}
+    assert [r.name for r in s.list_files().collect()] == ["trips/a b/f+1 %.csv"]

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from wharf.operators.conform import Column, conform_text, schema_of
 from wharf.session import materialize, new_work_dir
+from wharf.sources.stage import decoded_path
 from wharf.sources.typed_table import TypedTable
 
 
@@ -42,7 +43,7 @@ def read_sales_files(spark: SparkSession, path: str) -> DataFrame:
     text_schema = T.StructType([T.StructField(c.name, T.StringType()) for c in STORE_SALES_COLUMNS])
     return (spark.read.schema(text_schema).option("header", "true").option("mode", "PERMISSIVE")
             .option("recursiveFileLookup", "true").csv(path)
-            .withColumn("file_name", F.col("_metadata.file_path")))
+            .withColumn("file_name", decoded_path(F.col("_metadata.file_path"))))
 
 
 def load_store_sales(spark: SparkSession, files_path: str, table: TypedTable, quarantine: TypedTable) -> DataFrame:

@@ -22,8 +22,16 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
+def decoded_path(path: Column) -> Column:
+    """A scan's ``_metadata.file_path`` is URI-encoded; give the plain path.
+
+    A literal ``+`` is protected first, since URI encoding keeps it as is.
+    """
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def relative_name(path: Column, stage_root_qualified: str) -> Column:
-    """Stage-relative name of a file path reported by a Spark scan."""
+    """Stage-relative name of a plain (not URI-encoded) file path."""
     root = stage_root_qualified.rstrip("/") + "/"
     bare = root.split(":", 1)[1] if ":" in root else root
     bare = "/" + bare.lstrip("/")
@@ -80,7 +88,8 @@ class Stage:
                             F.col("modificationTime").alias("last_modified"))
 
     def name_of(self, path: Column) -> Column:
-        return relative_name(path, self.qualified_root)
+        """Stage-relative name of a scan's ``_metadata.file_path``."""
+        return relative_name(decoded_path(path), self.qualified_root)
 
     def read_lines(self, prefix: str | None = None, files: Sequence[str] | None = None) -> DataFrame:
         """Text lines of staged files with lineage: (file_name, line_no, line).
