@@ -19,8 +19,12 @@ SLICE_BYTES = 1 << 21
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between words: ASCII white space.
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: White space and ASCII punctuation, for texts whose punctuation varies.
+PUNCTUATION = SPACE.copy()
+PUNCTUATION[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -86,11 +90,11 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
+def words_of(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> Words:
     """Hash every word of the documents that lie at ``offsets`` in ``data``."""
     if not len(data):
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    space = _SPACE[data]
+    space = between[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = np.empty(len(data), bool)
