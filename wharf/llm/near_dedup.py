@@ -276,6 +276,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     F.coalesce(group == F.col("id"), F.lit(True)).alias("kept")))
 
 
+def distinct_documents(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
+    """One document of each near-duplicate group; of rows that repeat a ``doc_id``, any one."""
+    groups = near_duplicates(documents, threshold=threshold)
+    copies = materialize(groups.where("not kept").select("doc_id").distinct(), "copies")
+    left = documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    repeated = materialize(documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, "doc_id", "left_anti").select(documents.columns)
+    return once.union(left.join(repeated, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id"]))
+
+
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(read_table(spark, sf_dir, "documents"))

@@ -146,6 +146,19 @@ def quality_scores(documents: DataFrame, labels: DataFrame, threshold: float = T
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score at least ``threshold``, without a shuffle of their texts."""
+    known = labels.select(F.col("doc_id").cast("bigint"), F.col("quality").alias("label")).where("label in (0, 1) and doc_id is not null").where(~held_out())
+    model = fit(measured(documents).join(known, "doc_id").select("label", "statistics"))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        rows = [statistics(data, offsets) for _, _, data, offsets in text_slices(texts)]
+        return pa.array(model.score(np.concatenate(rows)) if rows else [], pa.float64())
+
+    return documents.where(score(F.col("text").cast("string")) >= threshold)
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every document, learnt from the labels."""
     return quality_scores(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
