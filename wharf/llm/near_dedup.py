@@ -147,25 +147,46 @@ def _likeliest(threshold: float) -> Callable:
     return work
 
 
-def _between_groups(threshold: float) -> Callable:
-    """Per node, every possible pair whose documents are in different groups."""
+def _undecided(threshold: float) -> Callable:
+    """Per node, the documents that may be similar to one of another group."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[int, int]] = []
         for run in _runs(batches):
             groups = run["component"].to_numpy()
             if (groups == groups[0]).all():
                 continue
-            node = _Node(run, threshold)
+            node, open_ = _Node(run, threshold), np.zeros(len(run), bool)
             for i in range(len(run) - 1):
                 others = i + 1 + np.flatnonzero(groups[i + 1:] != groups[i])
                 if len(others):
-                    found += [(int(node.ids[i]), int(node.ids[j])) for j in others[node.possible(i, others)[1]]]
-                if len(found) > 50_000:
-                    yield _pairs(found)
-                    found = []
-        if found:
-            yield _pairs(found)
+                    others = others[node.possible(i, others)[1]]
+                    open_[others] = True
+                    open_[i] |= len(others) > 0
+            if open_.any():
+                yield from run.filter(pa.array(open_)).to_batches()
+
+    return work
+
+
+def _joined(threshold: float) -> Callable:
+    """Per node, similar pairs that join its groups, confirmed on the full shingle sets."""
+    percent = round(threshold * 100)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batches):
+            groups, node, found = run["component"].to_numpy().copy(), _Node(run, threshold), []
+            sets = [distinct(items, i) for first, last, data, offsets in text_slices(run["text"])
+                    for items in (shingles_of(words_of(data, offsets)),) for i in range(last - first)]
+            for i in range(len(run) - 1):
+                others = i + 1 + np.flatnonzero(groups[i + 1:] != groups[i])
+                for j in others[node.possible(i, others)[1]] if len(others) else ():
+                    if groups[i] != groups[j]:
+                        shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                        if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
+                            found.append((int(node.ids[i]), int(node.ids[j])))
+                            groups[groups == groups[j]] = groups[i]
+            if found:
+                yield _pairs(found)
 
     return work
 
@@ -264,8 +285,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = confirmed(by_node(nodes).mapInArrow(_likeliest(threshold), "a bigint, b bigint"))
     groups = components(links)
     named = nodes.join(groups.withColumnRenamed("vertex", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = confirmed(by_node(named.select("node", "id", "size", "sketch", "component"))
-                     .mapInArrow(_between_groups(threshold), "a bigint, b bigint"))
+    columns = ["node", "id", "size", "sketch", "component"]
+    left = materialize(by_node(named.select(columns)).mapInArrow(
+        _undecided(threshold), "node bigint, id bigint, size bigint, sketch binary, component bigint"), "undecided")
+    more = materialize(by_node(left.join(active, "id").select(*columns, "text"))
+                       .mapInArrow(_joined(threshold), "a bigint, b bigint"), "links")
     groups = components(links.union(more))
 
     named = materialize(classes.join(groups, F.col("first") == F.col("vertex"), "left")
