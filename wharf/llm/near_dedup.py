@@ -32,7 +32,7 @@ TREES = 8
 #: Minwise tokens per document; those after the first TREES serve deeper levels.
 TOKENS = 24
 #: Documents compared exhaustively in one block.
-NODE_SIZE = 256
+NODE_SIZE = 1024
 #: Levels of branching below the first before a node is compared in blocks.
 DEPTH = 2
 #: Sketch positions, each with the smallest hash of its share of the hash space.
