@@ -26,6 +26,10 @@ BACKOFF = 0.4
 #: Bytes of text in a block, and in the texts whose n-grams one count table holds.
 BLOCK_BYTES = 8 << 20
 
+#: Bits by which n-gram hashes are cut.  52 are left: among a trillion n-grams, one
+#: in 4500 shares its count with another.
+CUT = np.uint64(12)
+
 _PLACE = constants(ORDER * ORDER, 11).reshape(ORDER, ORDER)
 
 
@@ -56,7 +60,7 @@ def _grams(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         total = np.zeros(len(hashes), np.uint64)
         for back in range(n + 1):
             total[back:] += hashes[:len(hashes) - back] * _PLACE[n, back]
-        grams[n] = np.where(place >= n, mix(total) | np.uint64(1), 0)
+        grams[n] = np.where(place >= n, np.maximum(mix(total) >> CUT, np.uint64(1)), 0)
     return np.repeat(np.arange(len(counts)), counts), place, grams
 
 
@@ -67,7 +71,7 @@ def _asked(parts: int) -> Callable:
         _, _, grams = _grams(table)
         hashes, counts = np.unique(grams[grams > 0], return_counts=True)
         hashes, counts = np.concatenate(([np.uint64(0)], hashes)), np.concatenate(([grams.shape[1]], counts))
-        part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        part = ((hashes >> (np.uint64(32) - CUT)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         cuts = np.searchsorted(part, np.arange(parts + 1))
         filled = np.flatnonzero(np.diff(cuts))
         return pa.table({
