@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from wharf.session import materialize
 
 
+#: Edges that one task links in memory.
+TASK_EDGES = 1_000_000
+
+
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges of one task by links from each vertex to its smallest one."""
     parent: dict[int, int] = {}
@@ -29,9 +33,6 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             a, b = root(a), root(b)
             parent[max(a, b)] = min(a, b)
-        if len(parent) > 1_000_000:
-            yield _links(parent, root, names)
-            parent.clear()
     if parent:
         yield _links(parent, root, names)
 
@@ -49,15 +50,20 @@ def components(edges: DataFrame) -> DataFrame:
     allowed.  Returns ``vertex``, ``component``, one row per vertex that differs
     from its component's name.
 
-    Each round first links what one task sees to its smallest vertex, then hangs
-    every vertex's larger and smaller neighbours on its smallest one.  Paths
-    shrink geometrically; each round is written to shared storage, so neither
-    lineage nor a lost executor repeats earlier rounds.
+    Tasks of ``TASK_EDGES`` edges each first link what they see to its smallest
+    vertex.  If there are several tasks, rounds follow that hang every vertex's
+    larger and smaller neighbours on its smallest one.  Paths shrink
+    geometrically; each round is written to shared storage, so neither lineage nor
+    a lost executor repeats earlier rounds.
     """
     a, b = edges.columns
     down = edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("vertex"), F.least(a, b).alias("component"))
-    state, before = materialize(down.mapInArrow(_forest, "vertex bigint, component bigint"), "stars"), None
+    down = materialize(down, "edges")
+    tasks = 1 + down.count() // TASK_EDGES
+    state, before = materialize(down.coalesce(tasks).mapInArrow(_forest, "vertex bigint, component bigint"), "stars"), None
+    if tasks == 1:
+        return state
     while True:
         mark = state.agg(F.count("*"), F.bit_xor(F.xxhash64("vertex", "component"))).first()
         if mark == before:

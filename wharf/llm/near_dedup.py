@@ -226,6 +226,9 @@ def _nodes(found: DataFrame) -> DataFrame:
     for depth in range(DEPTH + 1):
         counts = materialize(level.groupBy("node").agg(F.count("*").alias("count")).where("count > 1"), "counts")
         joined = level.join(counts, "node")
+        if counts.where(F.col("count") > NODE_SIZE).isEmpty():
+            leaves.append(joined.select("node", "id"))
+            break
         blocks = F.ceil(F.col("count") / NODE_SIZE).cast("int")
         if depth < DEPTH:
             leaves.append(joined.where(F.col("count") <= NODE_SIZE).select("node", "id"))
