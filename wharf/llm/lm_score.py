@@ -24,7 +24,7 @@ from wharf.sources.tables import read_table
 ORDER = 3
 BACKOFF = 0.4
 #: Bytes of text in a block, and in the texts whose n-grams one count table holds.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 #: Bits by which n-gram hashes are cut.  52 are left: among a trillion n-grams, one
 #: in 4500 shares its count with another.

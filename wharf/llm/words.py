@@ -118,7 +118,7 @@ def shingles_of(words: Words, width: int = 5) -> Words:
     counts = np.diff(bounds)
     owner = np.repeat(np.arange(len(counts)), counts)
     out = np.zeros(len(hashes), np.uint64)
-    for j in range(width):
+    for j in range(min(width, len(hashes))):
         same = owner[j:] == owner[:len(owner) - j]
         out[:len(out) - j] += np.where(same, hashes[j:] * _PLACE[j], np.uint64(0))
     place = np.arange(len(hashes)) - bounds[:-1][owner]
