@@ -17,7 +17,7 @@ def test_field_rules(spark):
 
 
 def test_accept_and_reject(spark):
-    good = "60,2024-01-01 10:00:00.5,2024-01-01T10:01:00,7,A,1.5,-2.25,8,B,.5,3.,9,M,Subscriber,1980,1"
+    good = "60,2024-01-01 10:00:00.500,2024-01-01T10:01:00,7,A,1.5,-2.25,8,B,.5,3.,9,M,Subscriber,1980,1"
     short = "61,2024-01-02 10:00:00,,7"
     long_row = good + ",extra,fields"
     bad_int = good.replace("60,", "19x7,", 1)

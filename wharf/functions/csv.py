@@ -45,7 +45,7 @@ def clean_fields(line: Column, delimiter: str = ",", quote: str = '"') -> Column
 
     def clean(raw: Column) -> Column:
         looks_quoted = F.startswith(raw, F.lit(quote)) & F.endswith(raw, F.lit(quote)) & (F.length(raw) >= 2)
-        is_quoted = looks_quoted & raw.rlike(f"^{q}(?:[^{q}]|{q}{q})*{q}$")
+        is_quoted = looks_quoted & raw.rlike(f"^{q}(?:[^{q}]++|{q}{q})*+{q}$")
         unquoted = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2),
                              F.lit(quote * 2), F.lit(quote))
         unescaped = F.when(F.contains(raw, F.lit("\\")), F.regexp_replace(raw, r"\\(.)", "$1")).otherwise(raw)

@@ -15,9 +15,15 @@ WHITESPACE = " \t\r\n"
 
 
 def parse_object(raw: Column) -> Column:
-    """The document as a variant when its text is one valid JSON object, else NULL."""
+    """The document as a variant when its text is one valid JSON object, else NULL.
+
+    The parser stops after the first value, so the text is parsed inside an array
+    that ends in a marker: only a single whole value leaves the marker second.
+    """
     text = F.trim(raw, F.lit(WHITESPACE))
-    return F.when(F.startswith(text, F.lit("{")), F.try_parse_json(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))).try_cast("array<variant>")
+    whole = lambda p: F.when((F.size(p) == 2) & (F.get(p, 1).try_cast("string") == "end"), F.get(p, 0))
+    return F.when(F.startswith(text, F.lit("{")), F.get(F.transform(F.array(pair), whole), 0))
 
 
 def get(v: Column, path: str, type_name: str = "variant") -> Column:

@@ -40,7 +40,7 @@ def child_records(fields: Sequence[str]):
         if text is None:
             return None
         try:
-            root = ET.fromstring(text.encode("utf-8"))
+            root = ET.fromstring(text)  # already decoded: a declared encoding no longer holds
         except (ET.ParseError, ValueError):
             return {"well_formed": False, "children": None}
         children = []

@@ -41,7 +41,7 @@ QUARANTINE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
 
 def read_sales_files(spark: SparkSession, path: str) -> DataFrame:
     text_schema = T.StructType([T.StructField(c.name, T.StringType()) for c in STORE_SALES_COLUMNS])
-    return (spark.read.schema(text_schema).option("header", "true").option("mode", "PERMISSIVE")
+    return (spark.read.schema(text_schema).option("header", "true").option("mode", "PERMISSIVE").option("escape", '"')
             .option("recursiveFileLookup", "true").csv(path)
             .withColumn("file_name", decoded_path(F.col("_metadata.file_path"))))
 
