@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from wharf.plans import trips as trip_plans
 from wharf.plans import usage as usage_plans
 from wharf.sources.stage import Stage
-from wharf.streaming.loads import stream_files
+from wharf.streaming.loads import ANY_AGE, stream_files
 
 
 class StationCountsStream:
@@ -75,7 +75,7 @@ class QuotaCrossingsStream:
 
     def run(self) -> None:
         Stage(self.spark, self.source).ensure_folder("")
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         metering = reader.parquet(self.source)
@@ -85,7 +85,7 @@ class QuotaCrossingsStream:
                  .join(own, "wh_key", "left")
                  .join(usage_plans.scalar_row(account), "_one", "left"))
         per_monitor = keyed.select(
-            F.explode(F.array_compact(F.array("monitor_name", "account_monitor"))).alias("monitor_name"),
+            F.explode(F.array_distinct(F.array_compact(F.array("monitor_name", "account_monitor")))).alias("monitor_name"),
             "start_time", "credits_used")
         hourly = (per_monitor.groupBy("monitor_name", "start_time")
                   .agg(F.sum("credits_used").alias("credits")))

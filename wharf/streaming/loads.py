@@ -22,10 +22,14 @@ from wharf.sources.stage import Stage, with_line_numbers
 from wharf.streaming.batch_table import BatchTable
 
 
+# Spark ignores files older than the newest by this much; staged files count whatever their age.
+ANY_AGE = "36500d"
+
+
 def stream_files(stage: Stage, fmt: str, prefix: str, max_files_per_batch: int | None,
                  schema: T.StructType | None = None) -> DataFrame:
     stage.ensure_folder(prefix)
-    reader = stage.spark.readStream.format(fmt).option("recursiveFileLookup", "true")
+    reader = stage.spark.readStream.format(fmt).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if fmt == "text":
         reader = reader.option("lineSep", stage.record_delimiter)
     if schema is not None:
