@@ -13,6 +13,8 @@ distinct key and takes a running sum in key order, so it never pairs pieces.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,20 +24,23 @@ ROWS_PER_PIECE = 2_000_000
 
 
 def cluster_rewrite(df: DataFrame, column: str, target: str, pieces: int | None = None,
-                    rows_per_piece: int = ROWS_PER_PIECE) -> str:
+                    rows_per_piece: int = ROWS_PER_PIECE, within: Sequence[str] = ()) -> str:
     """Write ``df`` clustered by ``column`` to ``target``; return the path.
 
     Without ``pieces``, the file count follows the row count (one file per
     ``rows_per_piece`` rows, at least one per core), so files stay a
     steady size at any scale; counting a Parquet table reads only footers.
+    Columns ``within`` order the rows of one value, so that a frequent value can
+    spread over several files.
     """
+    others = [F.col(c) for c in within]
     spark = df.sparkSession
     if pieces is None:
         rows = df.count()
         pieces = max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_piece))
     n = pieces
-    (df.repartitionByRange(n, F.col(column))
-       .sortWithinPartitions(column)
+    (df.repartitionByRange(n, F.col(column), *others)
+       .sortWithinPartitions(column, *others)
        .write.parquet(target))
     return target
 

@@ -135,11 +135,6 @@ def customer_governance(salt: str = "") -> Governance:
     ))
 
 
-def report_customer_governance() -> Governance:
-    """The customer name mask used by the sales reports."""
-    return Governance(masks=(MaskPolicy("c_name", (JUNIOR_ROLE,), text_mask()),))
-
-
 def nation_governance(entitlements: DataFrame) -> Governance:
     """Nations visible through the role-to-country entitlement table."""
     return Governance(row_policy=LookupRowPolicy("n_name", entitlements))

@@ -9,13 +9,14 @@ may see.  Nations carry the entitlement row policy, customers the name mask
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.operators.policies import (
-    ADMIN_ROLE, JUNIOR_ROLE, REPORT_ROLES, GovernedDataset, customer_governance,
-    nation_governance, report_customer_governance, static_nation_governance)
+    ADMIN_ROLE, JUNIOR_ROLE, REPORT_ROLES, GovernedDataset, LookupRowPolicy, customer_governance,
+    nation_governance, static_nation_governance)
 from wharf.operators.topk import top_k
 from wharf.session import new_work_dir
 from wharf.sources.tables import read_table
@@ -32,7 +33,7 @@ def report_dataset(spark: SparkSession, root: str) -> GovernedDataset:
 def bind_report_policies(tables: dict) -> GovernedDataset:
     return GovernedDataset(tables=tables, governance={
         "nation": nation_governance(tables["region_entitlements"]),
-        "customer": report_customer_governance(),
+        "customer": customer_governance(),
     })
 
 
@@ -181,7 +182,11 @@ def clone_dataset(spark: SparkSession, ds: GovernedDataset, target: str) -> Gove
     with ThreadPoolExecutor(max_workers=len(paths)) as pool:
         for job in [pool.submit(df.write.parquet, paths[name]) for name, df in ds.tables.items()]:
             job.result()
-    return bind_report_policies({name: spark.read.parquet(path) for name, path in paths.items()})
+    copies = {name: spark.read.parquet(path) for name, path in paths.items()}
+    return GovernedDataset(tables=copies, governance={
+        name: replace(policies, row_policy=policies.row_policy.with_entitlements(copies["region_entitlements"]))
+        if isinstance(policies.row_policy, LookupRowPolicy) else policies
+        for name, policies in ds.governance.items()})
 
 
 def dataset_clone(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ TRAILING_DAYS = 30
 
 
 def price(credits: Column, credit_price: Decimal = CREDIT_PRICE) -> Column:
-    return F.lit(credit_price).cast("decimal(3,2)") * credits
+    return F.lit(credit_price) * credits
 
 
 def cost_detail(spark: SparkSession, root: str, credit_price: Decimal = CREDIT_PRICE) -> DataFrame:
@@ -97,12 +97,13 @@ def monitor_hourly_usage(metering: DataFrame, assignments: DataFrame) -> DataFra
     own, account = current_assignments(assignments)
     hourly = (metering.groupBy(F.upper("warehouse_name").alias("wh_key"), "start_time")
               .agg(F.sum("credits_used").alias("credits")))
-    by_own = (hourly.join(own, "wh_key")
+    # The account monitor already counts every warehouse, its own ones too.
+    account_monitor = account.scalar()
+    by_own = (hourly.join(own.where(~F.col("monitor_name").eqNullSafe(account_monitor)), "wh_key")
               .select("monitor_name", "start_time", "credits"))
     by_account = (hourly.groupBy("start_time").agg(F.sum("credits").alias("credits"))
-                  .withColumn("_one", F.lit(1))
-                  .join(scalar_row(account.where(F.col("account_monitor").isNotNull())), "_one")
-                  .select(F.col("account_monitor").alias("monitor_name"), "start_time", "credits"))
+                  .select(account_monitor.alias("monitor_name"), "start_time", "credits")
+                  .where(F.col("monitor_name").isNotNull()))
     return (by_own.unionByName(by_account)
             .groupBy("monitor_name", "start_time").agg(F.sum("credits").alias("credits"))
             .withColumn("period_month", month_of(F.col("start_time"))))
@@ -212,6 +213,7 @@ MONITOR_USAGE_SQL = f"""
 usage AS (
   SELECT o.monitor_name, m.start_time, m.credits_used FROM metering_history m
   JOIN own o ON upper(m.warehouse_name) = o.wh_key
+  WHERE o.monitor_name IS DISTINCT FROM (SELECT account_monitor FROM account)
   UNION ALL
   SELECT a.account_monitor, m.start_time, m.credits_used FROM metering_history m, account a
   WHERE a.account_monitor IS NOT NULL),
