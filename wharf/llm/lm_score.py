@@ -34,12 +34,18 @@ _PLACE = constants(ORDER * ORDER, 11).reshape(ORDER, ORDER)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Lay out 64-bit numbers byte plane by byte plane, so that high zero bytes compress away."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Compress 64-bit numbers byte plane by byte plane, after their count.
+
+    High bytes are mostly zero; an entropy coder shrinks them to a few bits, which
+    the shuffle's own compression doesn't.
+    """
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def _grams(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
