@@ -102,8 +102,11 @@ def canonical(text: str) -> str:
     return json.dumps(norm(json.loads(text, parse_float=Decimal, parse_int=Decimal)), sort_keys=True)
 
 
-def test_raw_documents_equal_source_json(spark):
-    docs = people.load_people_json(spark, root())
+def test_raw_documents_equal_source_json(spark, tmp_path):
+    (tmp_path / "people").mkdir()
+    landed = duck(root()).sql("SELECT raw FROM people_docs WHERE raw IS NOT NULL").fetchall()
+    (tmp_path / "people" / "all.json").write_text("".join(raw + people.RECORD_SEPARATOR for raw, in landed))
+    docs = people.load_people_json(spark, str(tmp_path))
     got = sorted(canonical(r.j) for r in docs.select(F.to_json("doc").alias("j")).collect())
     valid = duck(root()).sql(people.VALID_PEOPLE_SQL).fetchall()
     want = sorted(canonical(doc) for _, doc in valid)

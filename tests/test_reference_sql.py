@@ -46,6 +46,7 @@ CASES = [
     ("language_level_counts", people.language_level_counts, people.LANGUAGE_LEVEL_COUNTS_SQL),
     ("people_array_sizes", people.people_array_sizes, people.PEOPLE_ARRAY_SIZES_SQL),
     ("prev_company_slots", people.prev_company_slots, people.PREV_COMPANY_SLOTS_SQL),
+    ("prev_company_rows", people.prev_company_rows, people.PREV_COMPANY_ROWS_SQL),
     ("prev_company_union_distinct", people.prev_company_union_distinct, people.PREV_COMPANY_UNION_DISTINCT_SQL),
     ("languages_union_all", people.languages_union_all, people.LANGUAGES_UNION_ALL_SQL),
     ("item_daily_store_units", items.item_daily_store_units, items.ITEM_DAILY_STORE_UNITS_SQL),

@@ -10,6 +10,8 @@ lets a lost executor recompute from the last round, not from the start.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,21 +28,21 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst",
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
     e = e.checkpoint()
-    known = e.withColumn("depth", F.lit(1)).checkpoint()
-    frontier = known
+    frontier = e.withColumn("depth", F.lit(1)).checkpoint()
+    steps = [frontier]
     depth = 1
     while True:
         depth += 1
         step = (frontier.select("src", F.col("dst").alias("mid"))
                 .join(e.select(F.col("src").alias("mid"), "dst"), "mid")
                 .select("src", "dst").distinct()
-                .join(known, ["src", "dst"], "left_anti")
+                .join(reduce(DataFrame.unionByName, steps), ["src", "dst"], "left_anti")
                 .withColumn("depth", F.lit(depth))
                 .checkpoint())
         if step.isEmpty():
             break
-        known = known.unionByName(step).checkpoint()
+        steps.append(step)
         frontier = step
         if max_rounds is not None and depth >= max_rounds:
             raise RuntimeError(f"closure did not converge within {max_rounds} rounds")
-    return known.select(F.col("src").alias(src), F.col("dst").alias(dst), "depth")
+    return reduce(DataFrame.unionByName, steps).select(F.col("src").alias(src), F.col("dst").alias(dst), "depth")

@@ -111,28 +111,32 @@ def usage_grants(grants: DataFrame, level: str) -> DataFrame:
                     F.upper("object_name").alias("object")).distinct())
 
 
-def effective_privileges_from(grants: DataFrame, objects: DataFrame) -> DataFrame:
-    closure = role_closure_from_grants(grants)
-    acting = principal_roles(grants, closure)
-    covered = table_privilege_grants(grants, objects)
+def usable_coverage(grants: DataFrame, objects: DataFrame, covered: DataFrame) -> DataFrame:
+    """(principal_kind, principal_name, role, schema_name) where the role covers tables.
+
+    The principal acts through the role and may use the schema and its database,
+    whichever of its roles give that.  No table is looked at yet.
+    """
+    acting = principal_roles(grants, role_closure_from_grants(grants))
     schemas = (objects.where(F.upper("kind") == "SCHEMA")
                .select(F.upper("object_name").alias("schema_name"),
                        F.upper("parent").alias("database_name")))
-    candidates = (acting.join(covered, "role")
-                  .select("principal_kind", "principal_name", "object_name", "schema_name", "privilege")
-                  .distinct()
-                  .join(schemas, "schema_name"))
+    keys = ["principal_kind", "principal_name"]
 
-    def usage_on(level: str) -> DataFrame:
+    def usage_on(level: str, name: str) -> DataFrame:
         return (acting.join(usage_grants(grants, level), "role")
-                .select("principal_kind", "principal_name", "object").distinct())
+                .select(*keys, F.col("object").alias(name)).distinct())
 
-    db_usage = usage_on("DATABASE").withColumnRenamed("object", "database_name")
-    schema_usage = usage_on("SCHEMA").withColumnRenamed("object", "schema_name")
-    keys = ["principal_kind", "principal_name"]
-    return (candidates
-            .join(db_usage, keys + ["database_name"], "left_semi")
-            .join(schema_usage, keys + ["schema_name"], "left_semi")
+    usable = (usage_on("SCHEMA", "schema_name").join(schemas, "schema_name")
+              .join(usage_on("DATABASE", "database_name"), keys + ["database_name"], "left_semi")
+              .select(*keys, "schema_name"))
+    return (acting.join(covered.select("role", "schema_name").distinct(), "role")
+            .join(usable, keys + ["schema_name"], "left_semi"))
+
+
+def effective_privileges_from(grants: DataFrame, objects: DataFrame) -> DataFrame:
+    covered = table_privilege_grants(grants, objects)
+    return (usable_coverage(grants, objects, covered).join(covered, ["role", "schema_name"])
             .select("principal_kind", "principal_name", "object_name", "privilege")
             .distinct())
 
@@ -145,8 +149,12 @@ def effective_privileges(spark: SparkSession, root: str) -> DataFrame:
 def ungranted_tables(spark: SparkSession, root: str) -> DataFrame:
     """Tables on which no principal holds any privilege."""
     objects = read_table(spark, root, "catalog_objects")
-    used = effective_privileges_from(read_table(spark, root, "grants"), objects) \
-        .select(F.col("object_name").alias("used_name")).distinct()
+    grants = read_table(spark, root, "grants")
+    covered = table_privilege_grants(grants, objects)
+    # Whoever it is that may use the schema, one holder of the role is enough.
+    usable = usable_coverage(grants, objects, covered).select("role", "schema_name").distinct()
+    used = (covered.join(usable, ["role", "schema_name"], "left_semi")
+            .select(F.col("object_name").alias("used_name")).distinct())
     tables = objects.where(F.upper("kind") == "TABLE")
     return (tables.join(used, F.upper(tables["object_name"]) == used["used_name"], "left_anti")
             .select("object_name", "created_seq"))

@@ -67,8 +67,7 @@ def too_long(df: DataFrame) -> Column:
     return F.coalesce(bad, F.lit(False))
 
 
-def load_items(stage: Stage, table: TypedTable, rejects: TypedTable,
-               load_time: dt.datetime | None = None, prefix: str = ITEM_PREFIX) -> DataFrame:
+def load_items(stage: Stage, table: TypedTable, rejects: TypedTable, prefix: str = ITEM_PREFIX) -> DataFrame:
     """Append staged item records to the typed table; quarantine over-long rows.
 
     ``load_date`` is omitted from the insert, so the column default fills it:
@@ -77,12 +76,9 @@ def load_items(stage: Stage, table: TypedTable, rejects: TypedTable,
     casts are cheap, so each use re-reads the columnar stage rather than
     caching the whole load on executors.
     """
-    stamp = load_time or dt.datetime.now()
     typed = typed_items(staged_records(stage, prefix))
     flagged = typed.withColumn("rejected", too_long(typed))
-    default = {"load_date": F.lit(stamp).cast("timestamp_ntz")}
-    table.append(flagged.where(~F.col("rejected"))
-                 .select(*[default.get(f.name, F.col(f.name)).alias(f.name) for f in table.schema.fields]))
+    table.append(flagged.where(~F.col("rejected")), by_name=True)
     rejects.append(flagged.where(F.col("rejected"))
                    .select("file_name", "row_number", F.lit("value longer than declared length")))
     return flagged
@@ -90,7 +86,8 @@ def load_items(stage: Stage, table: TypedTable, rejects: TypedTable,
 
 def new_item_tables(spark: SparkSession) -> tuple[TypedTable, TypedTable]:
     work = new_work_dir(spark, "item-load")
-    return (TypedTable(spark, f"{work}/items", ITEM_TABLE_SCHEMA).create(),
+    return (TypedTable(spark, f"{work}/items", ITEM_TABLE_SCHEMA,
+                       {"load_date": lambda: F.lit(dt.datetime.now())}).create(),
             TypedTable(spark, f"{work}/rejects", REJECTS_SCHEMA).create())
 
 

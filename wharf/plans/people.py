@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from wharf.functions import variant as V
 from wharf.operators.fence import fence
-from wharf.session import new_work_dir
+from wharf.session import materialize, new_work_dir
+from wharf.sources.stage import Stage
 from wharf.sources.tables import read_table
 from wharf.sources.typed_table import TypedTable
 
@@ -26,6 +27,10 @@ QUARANTINE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
 LANGUAGES_SCHEMA = T.StructType([T.StructField("first_name", T.StringType()),
                                  T.StructField("first_language", T.StringType()),
                                  T.StructField("level_spoken", T.StringType())])
+# Staged JSON files live under this prefix.  Each document in them ends with this
+# control character, which JSON text can't hold, so documents may span lines.
+PEOPLE_PREFIX = "people/"
+RECORD_SEPARATOR = "\x1e"
 # Number of spoken-language slots stacked by the fixed-slot report.
 LANGUAGE_SLOTS = 3
 
@@ -52,17 +57,29 @@ def valid_documents(spark: SparkSession, root: str) -> DataFrame:
     return raw_documents(classify_documents(read_table(spark, root, "people_docs")))
 
 
-def load_documents(classified: DataFrame, docs: TypedTable, quarantine: TypedTable) -> None:
+def stored_documents(landed: DataFrame) -> DataFrame:
+    """Classify documents and write the result, so that both appends share one parse."""
+    classified = classify_documents(landed)
+    return materialize(classified.withColumn("raw", F.when(F.col("doc").isNull(), F.col("raw"))), "people-parse")
+
+
+def load_documents(landed: DataFrame, docs: TypedTable, quarantine: TypedTable) -> None:
+    classified = stored_documents(landed)
     docs.append(raw_documents(classified))
     quarantine.append(invalid_documents(classified))
 
 
-def load_people_json(spark: SparkSession, root: str) -> DataFrame:
-    """Append valid landed documents to a raw variant table, quarantine the rest."""
+def load_people_json(spark: SparkSession, stage_root: str, files=None, record_delimiter: str = RECORD_SEPARATOR) -> DataFrame:
+    """Append the valid documents of staged JSON files to a raw variant table, quarantine the rest.
+
+    ``files`` names the staged files to load; without it, all under ``people/`` are.
+    """
     work = new_work_dir(spark, "people-load")
     docs = TypedTable(spark, f"{work}/people_raw", RAW_DOC_SCHEMA).create()
     quarantine = TypedTable(spark, f"{work}/quarantine", QUARANTINE_SCHEMA).create()
-    load_documents(classify_documents(read_table(spark, root, "people_docs")), docs, quarantine)
+    stage = Stage(spark, stage_root, record_delimiter)
+    lines = stage.scan_lines(prefix=None if files else PEOPLE_PREFIX, files=files)
+    load_documents(lines.select(stage.name_of(F.col("_path")).alias("file_name"), F.col("line").alias("raw")), docs, quarantine)
     return docs.read()
 
 
@@ -154,6 +171,15 @@ def prev_company_slots(spark: SparkSession, root: str) -> DataFrame:
     return company_slots(valid_documents(spark, root)).select("id", "company_0", "company_1")
 
 
+def prev_company_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per previous company; a bare name counts as a list of one."""
+    d = F.col("doc")
+    found = valid_documents(spark, root).select(
+        V.get(d, "$.id", "bigint").alias("id"), F.posexplode(V.to_array(V.get(d, "$.prev_company"))).alias("pos", "_c"))
+    return (found.select("id", F.col("pos").cast("int").alias("pos"), V.get(F.col("_c"), "$", "string").alias("company"))
+            .where(F.col("company").isNotNull()))
+
+
 def prev_company_union_distinct(spark: SparkSession, root: str) -> DataFrame:
     """Slots 0 and 1 stacked as rows, duplicates removed (NULLs compare equal)."""
     slots = company_slots(valid_documents(spark, root))
@@ -245,6 +271,16 @@ SELECT TRY_CAST(json_extract_string(doc, '$.id') AS BIGINT) AS id,
 FROM ({VALID_PEOPLE_SQL})
 """
 
+PREV_COMPANY_ROWS_SQL = f"""
+SELECT TRY_CAST(json_extract_string(doc, '$.id') AS BIGINT) AS id, CAST(pos AS INTEGER) AS pos, company
+FROM (SELECT doc, pos, json_extract_string(doc, CASE WHEN json_type(doc, '$.prev_company') = 'ARRAY'
+                                                     THEN '$.prev_company[' || pos || ']' ELSE '$.prev_company' END) AS company
+      FROM (SELECT doc, UNNEST(range(CAST(CASE WHEN json_type(doc, '$.prev_company') = 'ARRAY'
+                                              THEN json_array_length(doc, '$.prev_company') ELSE 1 END AS BIGINT))) AS pos
+            FROM ({VALID_PEOPLE_SQL})))
+WHERE company IS NOT NULL
+"""
+
 PREV_COMPANY_UNION_DISTINCT_SQL = f"""
 WITH s AS (SELECT {PERSON_COLUMNS_SQL},
                   CASE WHEN json_type(doc, '$.prev_company') = 'ARRAY' THEN json_extract_string(doc, '$.prev_company[0]') END AS c0,

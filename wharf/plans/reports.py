@@ -40,9 +40,9 @@ def bind_report_policies(tables: dict) -> GovernedDataset:
 def nation_sales(ds: GovernedDataset, roles=REPORT_ROLES) -> DataFrame:
     """Quantity and sales per role and visible nation, masked customer extremes.
 
-    One pass over the fact tables serves every role: line items are summed per
-    order before the join to orders, orders are summed per customer, and only
-    then are the few (role, nation) pairs joined and the role's masks applied.
+    One pass over the fact tables serves every role: only orders of customers in a
+    visible nation meet their line items, which are summed per customer; then the
+    few (role, nation) pairs are joined and the role's masks applied.
     """
     t = ds.tables
     nations = ds.governance["nation"].read_as_roles(
@@ -51,18 +51,14 @@ def nation_sales(ds: GovernedDataset, roles=REPORT_ROLES) -> DataFrame:
 
     customers = (t["customer"].select("c_custkey", "c_name", "c_nationkey")
                  .join(visible_keys, F.col("c_nationkey") == F.col("n_nationkey"), "left_semi"))
-    per_order = (t["lineitem"].groupBy("l_orderkey").agg(
-        F.sum("l_quantity").alias("qty"),
-        F.sum("l_extendedprice").alias("price"),
-        F.sum("l_discount").alias("disc")))
-    per_customer = (per_order
-                    .join(t["orders"].select("o_orderkey", "o_custkey"),
-                          F.col("l_orderkey") == F.col("o_orderkey"))
-                    .groupBy("o_custkey").agg(F.sum("qty").alias("qty"),
-                                              F.sum("price").alias("price"),
-                                              F.sum("disc").alias("disc")))
-    joined = (per_customer.join(customers, F.col("o_custkey") == F.col("c_custkey"))
-              .join(nations, F.col("c_nationkey") == F.col("n_nationkey")))
+    orders = (t["orders"].select("o_orderkey", "o_custkey")
+              .join(customers, F.col("o_custkey") == F.col("c_custkey")))
+    per_customer = (t["lineitem"].join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+                    .groupBy("c_custkey", "c_name", "c_nationkey")
+                    .agg(F.sum("l_quantity").alias("qty"),
+                         F.sum("l_extendedprice").alias("price"),
+                         F.sum("l_discount").alias("disc")))
+    joined = per_customer.join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
     masked = ds.governance["customer"].masks
     name_expr = F.col("c_name")
     for m in masked:

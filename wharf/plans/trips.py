@@ -25,7 +25,7 @@ from wharf.functions.csv import clean_fields
 from wharf.operators.fence import fence
 from wharf.operators.topk import top_k, top_k_per_group
 from wharf.session import ensure_parallelism, materialize, new_work_dir
-from wharf.sources.stage import Stage
+from wharf.sources.stage import SCAN_POSITION, Stage
 from wharf.sources.tables import read_table
 from wharf.sources.typed_table import TypedTable
 
@@ -53,23 +53,23 @@ QUARANTINE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
 TRIP_PREFIX = "trips/"
 
 
-def parse_trip_lines(lines: DataFrame) -> DataFrame:
-    """(file_name, line_no, line) -> the same plus 16 typed fields and ``rejected``.
+def parse_trip_lines(lines: DataFrame, place: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """``place`` columns and ``line`` -> the same plus 16 typed fields and ``rejected``.
 
     The record is split once into an array of field texts; each typed column
     is computed once and referenced by the reject test, never recomputed.  The
     result is fenced, so filters on it (accepted or rejected) run on parsed
     rows instead of re-parsing at the scan.
     """
-    split = lines.select("file_name", "line_no", "line", clean_fields(F.col("line")).alias("_f"))
-    typed = split.select("file_name", "line_no", "line", "_f",
+    split = lines.select(*place, "line", clean_fields(F.col("line")).alias("_f"))
+    typed = split.select(*place, "line", "_f",
                          *[convert(F.get(F.col("_f"), i), t).alias(n)
                            for i, (n, t) in enumerate(TRIP_FIELDS)])
     bad = None
     for i, (n, _) in enumerate(TRIP_FIELDS):
         r = rejects(F.get(F.col("_f"), i), F.col(n))
         bad = r if bad is None else (bad | r)
-    return fence(typed.select("file_name", "line_no", "line", *TRIP_COLUMNS, bad.alias("rejected")))
+    return fence(typed.select(*place, "line", *TRIP_COLUMNS, bad.alias("rejected")))
 
 
 def landing_lines(spark: SparkSession, root: str, prefix: str = TRIP_PREFIX) -> DataFrame:
@@ -142,16 +142,21 @@ class TripLoad:
                                "errors_seen", "first_error_line")
 
 
+def stored_parse(lines: DataFrame) -> DataFrame:
+    """Parse scanned lines and write the result; only rejected rows keep their ``line``."""
+    parsed = parse_trip_lines(lines, SCAN_POSITION)
+    return materialize(parsed.withColumn("line", F.when(F.col("rejected"), F.col("line"))), "trip-parse", ("rejected",))
+
+
 def bulk_load_trips(stage: Stage, trips: TypedTable, quarantine: TypedTable,
                     prefix: str | None = TRIP_PREFIX, files=None) -> TripLoad:
     """Parse staged trip files once, append accepted rows and quarantine the rest.
 
-    The parsed lines are written once, partitioned by ``rejected``, below the
-    load's work folder; the appends and the load report read that table
-    (pruned to their partition and columns) instead of parsing again.
+    Staged files are read once.  The parsed lines are written, partitioned by
+    ``rejected``; line numbers, appends and the load report come from that table
+    (pruned to their partition and columns).
     """
-    lines = stage.read_lines(prefix=prefix, files=files)
-    parsed = materialize(parse_trip_lines(lines), "trip-parse", ("rejected",))
+    parsed = stage.numbered(stored_parse(stage.scan_lines(prefix=prefix, files=files)))
     lineage = {"file_name": F.col("file_name"), "file_row_number": F.col("line_no")}
     trips.append(parsed.where(~F.col("rejected"))
                  .select(*[lineage.get(f.name, F.col(f.name)).alias(f.name) for f in trips.schema.fields]))
@@ -178,7 +183,6 @@ def copy_trips_load_report(spark: SparkSession, stage_root: str) -> DataFrame:
     load = bulk_load_trips(Stage(spark, stage_root), trips, quarantine)
     path = trips.path.rsplit("/", 1)[0] + "/load_report"
     load.report().write.parquet(path)
-    load
     return spark.read.parquet(path)
 
 

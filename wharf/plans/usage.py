@@ -78,11 +78,6 @@ def current_assignments(assignments: DataFrame) -> tuple[DataFrame, DataFrame]:
     return own, account
 
 
-def scalar_row(one_row: DataFrame) -> DataFrame:
-    """Key a frame that holds exactly one row (a global aggregate) for an equi-join."""
-    return one_row.withColumn("_one", F.lit(1))
-
-
 def month_of(ts: Column) -> Column:
     return month_start(ts)
 
@@ -94,9 +89,18 @@ def monitor_hourly_usage(metering: DataFrame, assignments: DataFrame) -> DataFra
     assignment map, so the account monitor's all-rows share never becomes a
     hot shuffle key; the union then re-sums per monitor and hour.
     """
+    return usage_of_monitors(warehouse_hourly_usage(metering), assignments)
+
+
+def warehouse_hourly_usage(metering: DataFrame) -> DataFrame:
+    """Credits per warehouse key and hour."""
+    return (metering.groupBy(F.upper("warehouse_name").alias("wh_key"), "start_time")
+            .agg(F.sum("credits_used").alias("credits")))
+
+
+def usage_of_monitors(hourly: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Credits per (monitor, month, hour) from those per warehouse and hour."""
     own, account = current_assignments(assignments)
-    hourly = (metering.groupBy(F.upper("warehouse_name").alias("wh_key"), "start_time")
-              .agg(F.sum("credits_used").alias("credits")))
     # The account monitor already counts every warehouse, its own ones too.
     account_monitor = account.scalar()
     by_own = (hourly.join(own.where(~F.col("monitor_name").eqNullSafe(account_monitor)), "wh_key")
@@ -133,10 +137,9 @@ def quota_coverage(spark: SparkSession, root: str) -> DataFrame:
     m = read_table(spark, root, "metering_history")
     own, account = current_assignments(read_table(spark, root, "monitor_assignments"))
     per_wh = m.groupBy("warehouse_name").agg(F.sum("credits_used").alias("credits_used"))
-    return (per_wh.withColumn("wh_key", F.upper("warehouse_name")).withColumn("_one", F.lit(1))
+    return (per_wh.withColumn("wh_key", F.upper("warehouse_name"))
             .join(own, "wh_key", "left")
-            .join(scalar_row(account), "_one", "left")
-            .select("warehouse_name", "monitor_name", "account_monitor",
+            .select("warehouse_name", "monitor_name", account.scalar().alias("account_monitor"),
                     F.col("credits_used").cast("decimal(28,4)").alias("credits_used")))
 
 

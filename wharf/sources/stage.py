@@ -14,6 +14,9 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Columns that place a row in the scan that read it: file, start of its split, row id.
+SCAN_POSITION = ("_path", "_block", "_rid")
+
 
 def _qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
@@ -94,7 +97,19 @@ class Stage:
     def read_lines(self, prefix: str | None = None, files: Sequence[str] | None = None) -> DataFrame:
         """Text lines of staged files with lineage: (file_name, line_no, line).
 
-        ``line_no`` is the 1-based line position in its file, recovered without
+        Numbering reads the files a second time; a load that stores its lines
+        anyway numbers the stored ones instead (``scan_lines``, ``numbered``).
+        """
+        return self.numbered(self.scan_lines(prefix, files)).select("file_name", "line_no", "line")
+
+    def numbered(self, lines: DataFrame) -> DataFrame:
+        """Add ``file_name`` and ``line_no`` to rows with the columns ``SCAN_POSITION``."""
+        return with_line_numbers(lines).withColumn("file_name", self.name_of(F.col("_path")))
+
+    def scan_lines(self, prefix: str | None = None, files: Sequence[str] | None = None) -> DataFrame:
+        """Text lines of staged files and their place in the scan: ``SCAN_POSITION``, line.
+
+        A line's number is the 1-based line position in its file, recovered without
         shuffling the lines: within a split, rows keep file order, so a line's
         number is its offset in the split plus the lines of the file's earlier
         splits.  Only the per-split counts (one row per split) are aggregated.
@@ -102,18 +117,16 @@ class Stage:
         if files is not None:
             paths = self.existing(files)
             if not paths:
-                return self.spark.createDataFrame([], "file_name string, line_no bigint, line string")
+                return self.spark.createDataFrame([], "_path string, _block bigint, _rid bigint, line string")
             reader = self.spark.read
         else:
             paths = [self.prefix_path(prefix or "")]
             reader = self.spark.read.option("recursiveFileLookup", "true")
-        raw = reader.option("lineSep", self.record_delimiter).text(paths).select(
+        return reader.option("lineSep", self.record_delimiter).text(paths).select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_rid"),
             F.col("value").alias("line"))
-        return with_line_numbers(raw).select(
-            self.name_of(F.col("_path")).alias("file_name"), "line_no", "line")
 
 
 def with_line_numbers(raw: DataFrame) -> DataFrame:

@@ -1,22 +1,27 @@
 """Parquet tables with a declared schema: create, append, truncate, read.
 
 Appends align incoming columns to the declared ones by position (as an
-``INSERT ... SELECT``) or by name, cast to the declared types; truncation
+``INSERT ... SELECT``) or by name, cast to the declared types.  Columns that an
+append by name leaves out get their declared default, or NULL; truncation
 keeps the schema by writing an empty frame of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 class TypedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 defaults: dict[str, Callable[[], Column]] | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.defaults = defaults or {}
 
     def create(self) -> "TypedTable":
         self.spark.createDataFrame([], self.schema).write.mode("errorifexists").parquet(self.path)
@@ -24,7 +29,8 @@ class TypedTable:
 
     def _aligned(self, df: DataFrame, by_name: bool) -> DataFrame:
         if by_name:
-            cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+            source = lambda name: F.col(name) if name in df.columns else self.defaults.get(name, lambda: F.lit(None))()
+            cols = [source(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         else:
             if len(df.columns) != len(self.schema.fields):
                 raise ValueError(f"{len(df.columns)} columns for a {len(self.schema.fields)}-column table")

@@ -1,8 +1,8 @@
 """Stateful stream aggregates kept in Spark's state store.
 
 Both jobs aggregate incoming rows into small keyed state (per start station;
-per monitor and hour) with a complete-mode streaming aggregation, and a
-micro-batch step rewrites the result table from that state.  State survives
+per warehouse and hour) with a complete-mode streaming aggregation, and a
+micro-batch step writes a new result from that state.  State survives
 restarts in the checkpoint; each row is counted exactly once.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from wharf.plans import trips as trip_plans
 from wharf.plans import usage as usage_plans
 from wharf.sources.stage import Stage
+from wharf.streaming.batch_table import LatestResult
 from wharf.streaming.loads import ANY_AGE, stream_files
 
 
@@ -28,10 +29,7 @@ class StationCountsStream:
         self.prefix = prefix
         self.max_files = max_files_per_batch
         self.checkpoint = f"{work}/checkpoint"
-        self.result = f"{work}/station_counts"
-
-    def _write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.result)
+        self.result = LatestResult(spark, f"{work}/station_counts")
 
     def run(self) -> None:
         lines = stream_files(self.stage, "text", self.prefix, self.max_files) \
@@ -41,18 +39,20 @@ class StationCountsStream:
         counts = (accepted.groupBy("start_station_id")
                   .agg(F.count(F.lit(1)).alias("trips"), F.min("starttime").alias("first_start"),
                        F.max("starttime").alias("last_start")))
-        q = (counts.writeStream.outputMode("complete").foreachBatch(self._write)
+        q = (counts.writeStream.outputMode("complete").foreachBatch(self.result.write)
              .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
         q.awaitTermination()
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.result)
+        """The counts so far; none before the first file."""
+        return self.result.read(self.spark.createDataFrame(
+            [], "start_station_id bigint, trips bigint, first_start timestamp_ntz, last_start timestamp_ntz"))
 
 
 class QuotaCrossingsStream:
     """Monitor threshold crossings maintained from a stream of metering files.
 
-    The stream keeps credits per (monitor, hour) as state; late rows simply
+    The stream keeps credits per (warehouse, hour) as state; late rows simply
     add to their hour, and every micro-batch recomputes the crossings from
     that (small) state, so a late row that moves a crossing earlier shows.
     """
@@ -66,12 +66,14 @@ class QuotaCrossingsStream:
         self.max_files = max_files_per_batch
         self.monitors, self.triggers, self.assignments = monitors, triggers, assignments
         self.checkpoint = f"{work}/checkpoint"
-        self.result = f"{work}/crossings"
+        self.result = LatestResult(spark, f"{work}/crossings")
 
     def _write(self, hourly: DataFrame, batch_id: int) -> None:
-        hourly = hourly.withColumn("period_month", usage_plans.month_of(F.col("start_time")))
-        crossings = usage_plans.crossings_from_hourly(hourly, self.monitors, self.triggers)
-        crossings.write.mode("overwrite").parquet(self.result)
+        self.result.write(self._crossings(hourly), batch_id)
+
+    def _crossings(self, hourly: DataFrame) -> DataFrame:
+        return usage_plans.crossings_from_hourly(
+            usage_plans.usage_of_monitors(hourly, self.assignments), self.monitors, self.triggers)
 
     def run(self) -> None:
         Stage(self.spark, self.source).ensure_folder("")
@@ -79,19 +81,12 @@ class QuotaCrossingsStream:
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         metering = reader.parquet(self.source)
-        own, account = usage_plans.current_assignments(self.assignments)
-        keyed = (metering.withColumn("wh_key", F.upper("warehouse_name"))
-                 .withColumn("_one", F.lit(1))
-                 .join(own, "wh_key", "left")
-                 .join(usage_plans.scalar_row(account), "_one", "left"))
-        per_monitor = keyed.select(
-            F.explode(F.array_distinct(F.array_compact(F.array("monitor_name", "account_monitor")))).alias("monitor_name"),
-            "start_time", "credits_used")
-        hourly = (per_monitor.groupBy("monitor_name", "start_time")
-                  .agg(F.sum("credits_used").alias("credits")))
+        hourly = usage_plans.warehouse_hourly_usage(metering)
         q = (hourly.writeStream.outputMode("complete").foreachBatch(self._write)
              .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
         q.awaitTermination()
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.result)
+        """The crossings so far; none before the first file."""
+        none = self.spark.createDataFrame([], self.schema)
+        return self.result.read(self._crossings(usage_plans.warehouse_hourly_usage(none)))

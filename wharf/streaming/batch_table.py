@@ -30,3 +30,25 @@ class BatchTable:
     def read(self) -> DataFrame:
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         return self.spark.read.schema(full).parquet(self.path).select(*self.schema.fieldNames())
+
+
+class LatestResult:
+    """A result that every micro-batch writes anew, each into a folder of its own.
+
+    Readers get the newest complete one, so they never meet a half-written or
+    missing result.  Older ones stay until the job's work folder is dropped.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id:012d}")
+
+    def read(self, before: DataFrame) -> DataFrame:
+        """The newest result; ``before``, an empty frame, if no batch has finished yet."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id=*/_SUCCESS")
+        files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        done = [f.getPath().getParent().toString() for f in files or ()]
+        return self.spark.read.schema(before.schema).parquet(max(done)) if done else before

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +17,7 @@ from pyspark.sql import types as T
 from wharf.plans import items as item_plans
 from wharf.plans import people as people_plans
 from wharf.plans import trips as trip_plans
+from wharf.session import materialize
 from wharf.sources.stage import Stage, with_line_numbers
 from wharf.streaming.batch_table import BatchTable
 
@@ -65,12 +65,10 @@ class IncrementalTripLoad:
         self.quarantine = BatchTable(spark, f"{work}/quarantine", trip_plans.QUARANTINE_SCHEMA).create()
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = numbered(batch).select(self.stage.name_of(F.col("_path")).alias("file_name"),
-                                       "line_no", F.col("value").alias("line"))
-        parsed = trip_plans.parse_trip_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = batch.select("_path", "_block", F.monotonically_increasing_id().alias("_rid"), F.col("value").alias("line"))
+        parsed = self.stage.numbered(trip_plans.stored_parse(lines))
         self.trips.write(parsed.where(~F.col("rejected")), batch_id)
         self.quarantine.write(parsed.where(F.col("rejected")), batch_id)
-        parsed.unpersist()
 
     def run(self) -> None:
         run_available(stream_files(self.stage, "text", self.prefix, self.max_files),
@@ -78,13 +76,12 @@ class IncrementalTripLoad:
 
 
 class IncrementalPeopleLoad:
-    """Staged person-document files (Parquet records of raw text) to the raw table."""
-
-    SOURCE_SCHEMA = T.StructType([T.StructField("raw", T.StringType())])
+    """Staged JSON files to the raw table of person documents."""
 
     def __init__(self, spark: SparkSession, stage_root: str, work: str,
-                 prefix: str = "people/", max_files_per_batch: int | None = 1000):
-        self.stage = Stage(spark, stage_root)
+                 prefix: str = people_plans.PEOPLE_PREFIX, max_files_per_batch: int | None = 1000,
+                 record_delimiter: str = people_plans.RECORD_SEPARATOR):
+        self.stage = Stage(spark, stage_root, record_delimiter)
         self.prefix = prefix
         self.max_files = max_files_per_batch
         self.checkpoint = f"{work}/checkpoint"
@@ -92,15 +89,14 @@ class IncrementalPeopleLoad:
         self.quarantine = BatchTable(spark, f"{work}/quarantine", people_plans.QUARANTINE_SCHEMA).create()
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        landed = batch.select(self.stage.name_of(F.col("_path")).alias("file_name"), "raw")
-        classified = people_plans.classify_documents(landed).persist(StorageLevel.MEMORY_AND_DISK)
+        landed = batch.select(self.stage.name_of(F.col("_path")).alias("file_name"), F.col("value").alias("raw"))
+        classified = people_plans.stored_documents(landed)
         self.docs.write(people_plans.raw_documents(classified), batch_id)
         self.quarantine.write(people_plans.invalid_documents(classified), batch_id)
-        classified.unpersist()
 
     def run(self) -> None:
-        run_available(stream_files(self.stage, "parquet", self.prefix, self.max_files,
-                                   self.SOURCE_SCHEMA), self._batch, self.checkpoint)
+        run_available(stream_files(self.stage, "text", self.prefix, self.max_files),
+                      self._batch, self.checkpoint)
 
 
 class IncrementalItemLoad:
@@ -122,13 +118,11 @@ class IncrementalItemLoad:
         recs = recs.select(self.stage.name_of(F.col("_path")).alias("file_name"),
                            F.col("line_no").alias("row_number"), *self.source_schema.fieldNames())
         typed = item_plans.typed_items(recs)
-        flagged = typed.withColumn("rejected", item_plans.too_long(typed)) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = materialize(typed.withColumn("rejected", item_plans.too_long(typed)), "item-batch", ("rejected",))
         stamp = F.lit(dt.datetime.now()).cast("timestamp_ntz")
         self.items.write(flagged.where(~F.col("rejected")).withColumn("load_date", stamp), batch_id)
         self.rejects.write(flagged.where(F.col("rejected"))
                            .withColumn("reason", F.lit("value longer than declared length")), batch_id)
-        flagged.unpersist()
 
     def run(self) -> None:
         run_available(stream_files(self.stage, "parquet", self.prefix, self.max_files,
