@@ -27,6 +27,7 @@ def test_late_row_moves_crossing_earlier(spark, tmp_path):
     source = str(tmp_path / "metering")
     job = QuotaCrossingsStream(spark, source, spark.createDataFrame([], SCHEMA).schema, str(tmp_path / "work"),
                                monitors, triggers, assignments)
+    assert job.read().count() == 0
     spark.createDataFrame(rows([(3, "30"), (5, "30")]), SCHEMA).write.parquet(f"{source}/a")
     job.run()
     first = job.read().collect()
