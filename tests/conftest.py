@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ["customer", "orders", "lineitem", "nation", "region_entitlements", "metering_history",
           "resource_monitors", "monitor_triggers", "monitor_assignments", "grants", "catalog_objects",
-          "txn_records", "trip_lines", "people_docs", "auction_docs", "item_values"]
+          "txn_records", "trip_lines", "people_docs", "auction_docs", "item_values", "store_sales_lines"]
 
 
 def data_dir() -> str:

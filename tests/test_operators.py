@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from wharf.functions.masks import fit_to_type, hash_mask, stable_hash
 from wharf.operators.conform import Column, conform_text
+from wharf.plans.trip_warehouse import relocations
 from wharf.sources.typed_table import TypedTable
 
 
@@ -46,3 +47,14 @@ def test_typed_table_append_by_position_and_name(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "x"), (2, "y")]
     table.truncate()
     assert table.read().count() == 0 and table.read().schema == schema
+
+
+def test_bike_moves_follow_time_across_days(spark):
+    rides = [  # bike, start time, start and end station; made up for the test
+        (1, "2024-01-01 08:00:00", 10, 11), (1, "2024-01-01 08:00:00", 10, 11),  # staged twice
+        (1, "2024-01-01 09:00:00", 12, 13), (1, "2024-01-03 07:00:00", 14, 15),  # moved within and across days
+        (1, "2024-01-04 07:00:00", None, 16), (1, "2024-01-05 07:00:00", 16, None), (1, "2024-01-06 07:00:00", 17, 18),
+        (2, "2024-01-01 08:00:00", 11, 12), (None, "2024-01-01 08:00:00", 1, 2)]
+    trips = (spark.createDataFrame(rides, "bikeid bigint, t string, start_station_id bigint, end_station_id bigint")
+             .withColumn("starttime", F.col("t").cast("timestamp_ntz")).withColumn("stoptime", F.col("starttime")))
+    assert sorted(map(tuple, relocations(trips).collect())) == [(11, 12, 1, 1), (13, 14, 1, 1)]

@@ -13,7 +13,7 @@ from wharf.functions.xml import parse_children
 from wharf.operators.layout import cluster_rewrite
 from wharf.operators.policies import JUNIOR_ROLE
 from wharf.plans import reports, usage
-from wharf.plans.store_sales import read_sales_files
+from wharf.plans.store_sales import parse_sales_lines, sale_day
 from wharf.sources.stage import Stage
 from wharf.streaming.loads import run_available, stream_files
 
@@ -45,10 +45,19 @@ def test_declared_xml_encoding(spark):
     assert [r["p"]["children"][0]["b"] for r in df.collect()] == ["Ñandú"] * 3
 
 
-def test_sales_field_with_doubled_quotes(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('h1,h2,h3,h4\n1,01/02/2024,7,"Joe ""J"", Bar"\n')
-    row = read_sales_files(spark, str(tmp_path)).first()
-    assert row[3] == 'Joe "J", Bar'
+def test_sales_lines_that_do_not_conform_are_rejected(spark):
+    # Lines made up for the test: quotes beside a comma, a word for a number, a text that is too long.
+    lines = ['1,01/02/2024,7,"Joe ""J"", Bar"', "2,01/02/2024,seven", f"3,01/02/2024,7,{'x' * 256}"]
+    rows = parse_sales_lines(spark.createDataFrame([(l,) for l in lines], "line string"), ()).collect()
+    assert [r["rejected"] for r in rows] == [False, True, True]
+    assert rows[0]["store_name"] == 'Joe "J", Bar' and rows[0]["sales"] is None
+    assert rows[1]["reason"].startswith("store_number") and rows[2]["reason"].startswith("store_name")
+
+
+def test_sale_days(spark):
+    texts = ["02/29/2024", "2024-02-29", "02/30/2024", "2/3/2024", "2024-02-29 ", "", None]
+    days = spark.createDataFrame([(t,) for t in texts], "t string").select(sale_day(F.col("t")).alias("d")).collect()
+    assert [str(r["d"]) for r in days] == ["2024-02-29"] * 2 + ["None"] * 5
 
 
 def test_old_files_are_loaded(spark, tmp_path):

@@ -18,6 +18,8 @@ from wharf.sources.tables import read_table
 
 # Table privileges that ``ALL`` stands for.
 ALL_TABLE_PRIVILEGES = ("SELECT", "INSERT", "UPDATE", "DELETE")
+# Roles whose removal the impact report looks at, unless told otherwise.
+ROLES_TO_DROP = ("DBA_JUNIOR", "SLS_AMERICAS")
 
 
 def role_edges(grants: DataFrame) -> DataFrame:
@@ -146,6 +148,26 @@ def effective_privileges(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "catalog_objects"))
 
 
+def drop_roles(grants: DataFrame, roles: tuple[str, ...]) -> DataFrame:
+    """The grants left after dropping ``roles``: none made to them, none of them.
+
+    A user who shares a dropped role's name keeps every grant.
+    """
+    dropped = [r.upper() for r in roles]
+    made_to = (F.upper("granted_to") == "ROLE") & F.upper("grantee_name").isin(dropped)
+    made_of = (F.upper("granted_on") == "ROLE") & F.upper("object_name").isin(dropped)
+    return grants.where(~(made_to | made_of))
+
+
+def role_drop_impact(spark: SparkSession, root: str, roles: tuple[str, ...] = ROLES_TO_DROP) -> DataFrame:
+    """Table privileges that other users and roles would lose if ``roles`` were dropped together."""
+    grants, objects = read_table(spark, root, "grants"), read_table(spark, root, "catalog_objects")
+    lost = effective_privileges_from(grants, objects).subtract(
+        effective_privileges_from(drop_roles(grants, roles), objects))
+    itself = (F.col("principal_kind") == "ROLE") & F.col("principal_name").isin([r.upper() for r in roles])
+    return lost.where(~itself)
+
+
 def ungranted_tables(spark: SparkSession, root: str) -> DataFrame:
     """Tables on which no principal holds any privilege."""
     objects = read_table(spark, root, "catalog_objects")
@@ -215,3 +237,15 @@ SELECT object_name, created_seq FROM catalog_objects t
 WHERE upper(kind) = 'TABLE'
   AND upper(object_name) NOT IN (SELECT object_name FROM ({EFFECTIVE_PRIVILEGES_SQL}))
 """
+
+_DROPPED_SQL = ", ".join(f"'{r}'" for r in ROLES_TO_DROP)
+REMAINING_GRANTS_SQL = f"""
+SELECT * FROM grants WHERE NOT (upper(granted_to) = 'ROLE' AND upper(grantee_name) IN ({_DROPPED_SQL}))
+                       AND NOT (upper(granted_on) = 'ROLE' AND upper(object_name) IN ({_DROPPED_SQL}))
+"""
+
+ROLE_DROP_IMPACT_SQL = f"""
+SELECT * FROM (({EFFECTIVE_PRIVILEGES_SQL}) EXCEPT
+               ({EFFECTIVE_PRIVILEGES_SQL.replace("FROM grants", f"FROM ({REMAINING_GRANTS_SQL})")}))
+WHERE NOT (principal_kind = 'ROLE' AND principal_name IN ({_DROPPED_SQL}))
+"""

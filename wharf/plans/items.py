@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from wharf.functions.dates import date_from_epoch
 from wharf.operators.topk import top_k_per_group
-from wharf.session import new_work_dir
+from wharf.session import materialize, new_work_dir
 from wharf.sources.stage import Stage
 from wharf.sources.tables import read_table
 from wharf.sources.typed_table import TypedTable
@@ -31,6 +31,8 @@ ITEM_TABLE_SCHEMA = T.StructType(
      T.StructField("cat_id", T.StringType()), T.StructField("date", T.DateType())]
     + [T.StructField(c, T.StringType()) for c in TEXT_COLUMNS[1:]]
     + [T.StructField("value", T.LongType()), T.StructField("load_date", T.TimestampNTZType())])
+# The date that records without one carry.
+MISSING_DATE = dt.date(1970, 1, 1)
 # Staged item files live under this stage prefix.
 ITEM_PREFIX = "items/"
 REJECTS_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
@@ -97,6 +99,32 @@ def load_item_values(spark: SparkSession, stage_root: str) -> DataFrame:
     return table.read()
 
 
+def fill_gaps(table: TypedTable) -> DataFrame:
+    """Append a zero-unit row for every day on which a series has no record; return these rows.
+
+    Days are those of the whole table, without 1970-01-01, which stands for a
+    missing date.  A series is compared with the calendar as one array, so no
+    (series, day) pair that exists is ever produced.  A second run adds nothing.
+    """
+    items = table.read()
+    known = items.where(F.col("date").isNotNull() & (F.col("date") != F.lit(MISSING_DATE)))
+    calendar = known.agg(F.collect_set("date")).scalar()
+    series = (items.where(F.col("id").isNotNull()).groupBy("id")
+              .agg(F.collect_set("date").alias("_days"), *[F.max(c).alias(c) for c in TEXT_COLUMNS if c != "id"]))
+    missing = series.withColumn("date", F.explode(F.array_except(calendar, F.col("_days")))).drop("_days")
+    # Stored before the append, since the rows are worked out from the table they go to.
+    added = materialize(table.aligned(missing.withColumn("value", F.lit(0)), by_name=True), "item-gaps")
+    table.append(added)
+    return added
+
+
+def fill_item_gaps(spark: SparkSession, stage_root: str) -> DataFrame:
+    """Load the staged item records, then complete every series."""
+    table, rejects = new_item_tables(spark)
+    load_items(Stage(spark, stage_root), table, rejects)
+    return fill_gaps(table)
+
+
 def copy_items_load_report(spark: SparkSession, stage_root: str) -> DataFrame:
     table, rejects = new_item_tables(spark)
     flagged = load_items(Stage(spark, stage_root), table, rejects)
@@ -185,3 +213,15 @@ SELECT store_id, CAST(date_trunc('week', DATE '1970-01-01' + CAST(floor(date / 8
        CAST(SUM(value) AS BIGINT) AS units, COUNT(*) AS n_records
 FROM item_values GROUP BY 1, 2
 """
+
+# The rows that complete every series, without their load time.
+FILL_ITEM_GAPS_SQL = """
+WITH items AS (SELECT *, CAST(DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER) AS DATE) AS day FROM item_values),
+series AS (SELECT id, MAX(cat_id) AS cat_id, MAX(dept_id) AS dept_id, MAX(item_id) AS item_id,
+                  MAX(state_id) AS state_id, MAX(store_id) AS store_id FROM items WHERE id IS NOT NULL GROUP BY id),
+days AS (SELECT DISTINCT day FROM items WHERE day <> DATE '1970-01-01')
+SELECT CAST(NULL AS BIGINT) AS row_number, CAST(NULL AS BIGINT) AS index_level, cat_id, day AS date, dept_id, id,
+       item_id, state_id, store_id, CAST(0 AS BIGINT) AS value
+FROM series CROSS JOIN days
+WHERE NOT EXISTS (SELECT 1 FROM items i WHERE i.id = series.id AND i.day = days.day)
+"""

@@ -27,6 +27,11 @@ QUARANTINE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
 LANGUAGES_SCHEMA = T.StructType([T.StructField("first_name", T.StringType()),
                                  T.StructField("first_language", T.StringType()),
                                  T.StructField("level_spoken", T.StringType())])
+PEOPLE_SCHEMA = T.StructType([T.StructField("id", T.LongType())]
+                             + [T.StructField(c, T.StringType()) for c in ("first_name", "last_name", "gender", "city")]
+                             + [T.StructField("salary", T.DecimalType(38, 0)), T.StructField("title", T.StringType())])
+COMPANIES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("id", T.LongType()),
+                                 T.StructField("pos", T.IntegerType()), T.StructField("company", T.StringType())])
 # Staged JSON files live under this prefix.  Each document in them ends with this
 # control character, which JSON text can't hold, so documents may span lines.
 PEOPLE_PREFIX = "people/"
@@ -69,6 +74,12 @@ def load_documents(landed: DataFrame, docs: TypedTable, quarantine: TypedTable)
     quarantine.append(invalid_documents(classified))
 
 
+def staged_documents(stage: Stage, files=None) -> DataFrame:
+    """(file_name, raw) of the documents in the named files, or in all under ``people/``."""
+    lines = stage.scan_lines(prefix=PEOPLE_PREFIX, files=files)
+    return lines.select(stage.name_of(F.col("_path")).alias("file_name"), F.col("line").alias("raw"))
+
+
 def load_people_json(spark: SparkSession, stage_root: str, files=None, record_delimiter: str = RECORD_SEPARATOR) -> DataFrame:
     """Append the valid documents of staged JSON files to a raw variant table, quarantine the rest.
 
@@ -77,12 +88,51 @@ def load_people_json(spark: SparkSession, stage_root: str, files=None, record_de
     work = new_work_dir(spark, "people-load")
     docs = TypedTable(spark, f"{work}/people_raw", RAW_DOC_SCHEMA).create()
     quarantine = TypedTable(spark, f"{work}/quarantine", QUARANTINE_SCHEMA).create()
-    stage = Stage(spark, stage_root, record_delimiter)
-    lines = stage.scan_lines(prefix=None if files else PEOPLE_PREFIX, files=files)
-    load_documents(lines.select(stage.name_of(F.col("_path")).alias("file_name"), F.col("line").alias("raw")), docs, quarantine)
+    load_documents(staged_documents(Stage(spark, stage_root, record_delimiter), files), docs, quarantine)
     return docs.read()
 
 
+def company_rows(docs: DataFrame) -> DataFrame:
+    """One row per previous company; a value that is no array counts as an array of one.
+
+    ``company`` is the text of a string element, NULL for any other element.
+    """
+    d, element = F.col("doc"), F.col("_c")
+    found = V.get(d, "$.prev_company")
+    rows = docs.select("file_name", V.get(d, "$.id", "bigint").alias("id"),
+                       F.posexplode(V.to_array(F.when(~F.is_variant_null(found), found))).alias("pos", "_c"))
+    is_text = F.schema_of_variant(element) == "STRING"
+    return rows.select("file_name", "id", F.col("pos").cast("int").alias("pos"),
+                       F.when(is_text, V.get(element, "$", "string")).alias("company"))
+
+
+class PeopleTables:
+    """The people, languages and companies tables below ``path``, rebuilt together from staged files."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.people = TypedTable(spark, f"{path}/people", PEOPLE_SCHEMA)
+        self.languages = TypedTable(spark, f"{path}/languages", LANGUAGES_SCHEMA)
+        self.companies = TypedTable(spark, f"{path}/companies", COMPANIES_SCHEMA)
+        self.quarantine = TypedTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
+
+    def refresh(self, stage: Stage, files=None) -> None:
+        """Replace all tables by the documents of the named files, or of all under ``people/``."""
+        classified = stored_documents(staged_documents(stage, files))
+        docs = raw_documents(classified)
+        self.people.replace(shred(docs))
+        self.languages.replace(languages_rows(docs))
+        self.companies.replace(company_rows(docs))
+        self.quarantine.replace(invalid_documents(classified))
+
+
+def refresh_people_tables(spark: SparkSession, stage_root: str, files=None, record_delimiter: str = RECORD_SEPARATOR) -> DataFrame:
+    """Rebuild the people tables from staged JSON files; return the companies table."""
+    tables = PeopleTables(spark, new_work_dir(spark, "people-tables"))
+    tables.refresh(Stage(spark, stage_root, record_delimiter), files)
+    return tables.companies.read()
+
+
 def people_invalid_docs(spark: SparkSession, root: str) -> DataFrame:
     return invalid_documents(classify_documents(read_table(spark, root, "people_docs")))
 
@@ -323,3 +373,14 @@ SELECT id, COUNT(*) AS n_documents, COUNT(DISTINCT city) AS n_cities FROM (
          json_extract_string(doc, '$.city') AS city FROM ({VALID_PEOPLE_SQL}))
 WHERE id IS NOT NULL GROUP BY id HAVING COUNT(DISTINCT city) > 1
 """
+
+# Previous companies by staged file; elements other than strings have no text.
+COMPANIES_SQL = f"""
+SELECT file_name, TRY_CAST(json_extract_string(doc, '$.id') AS BIGINT) AS id, CAST(pos AS INTEGER) AS pos,
+       CASE WHEN json_type(element) = 'VARCHAR' THEN json_extract_string(element, '$') END AS company
+FROM (SELECT file_name, doc, UNNEST(elements) AS element, UNNEST(range(len(elements))) AS pos
+      FROM (SELECT file_name, doc, CASE json_type(doc, '$.prev_company')
+                     WHEN 'ARRAY' THEN json_extract(doc, '$.prev_company[*]') WHEN 'NULL' THEN []
+                     ELSE list_filter([json_extract(doc, '$.prev_company')], lambda e: e IS NOT NULL) END AS elements
+            FROM ({VALID_PEOPLE_SQL})))
+"""

@@ -27,7 +27,8 @@ class TypedTable:
         self.spark.createDataFrame([], self.schema).write.mode("errorifexists").parquet(self.path)
         return self
 
-    def _aligned(self, df: DataFrame, by_name: bool) -> DataFrame:
+    def aligned(self, df: DataFrame, by_name: bool = False) -> DataFrame:
+        """``df`` with the table's columns and types, as an append stores it."""
         if by_name:
             source = lambda name: F.col(name) if name in df.columns else self.defaults.get(name, lambda: F.lit(None))()
             cols = [source(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
@@ -38,11 +39,11 @@ class TypedTable:
         return df.select(*cols)
 
     def append(self, df: DataFrame, by_name: bool = False) -> None:
-        self._aligned(df, by_name).write.mode("append").parquet(self.path)
+        self.aligned(df, by_name).write.mode("append").parquet(self.path)
 
     def replace(self, df: DataFrame, by_name: bool = False) -> None:
         """Replace the whole content (the source must not read this table)."""
-        self._aligned(df, by_name).write.mode("overwrite").parquet(self.path)
+        self.aligned(df, by_name).write.mode("overwrite").parquet(self.path)
 
     def truncate(self) -> None:
         self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self.path)
