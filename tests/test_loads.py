@@ -6,6 +6,7 @@ import json
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, duck
@@ -147,3 +148,17 @@ def test_names_with_spaces_and_symbols(spark, tmp_path):
     s = Stage(spark, str(stage))
     assert {r.file_name for r in s.read_lines(prefix="trips/").collect()} == {"trips/a b/f+1 %.csv"}
     assert [r.name for r in s.list_files().collect()] == ["trips/a b/f+1 %.csv"]
+
+
+def test_empty_files_are_listed_and_hidden_ones_refused(spark, tmp_path):
+    stage = Stage(spark, str(tmp_path))
+    (tmp_path / "trips" / "new").mkdir(parents=True)
+    (tmp_path / "trips" / "new" / "a[1].csv").write_text("1\n2\n")
+    (tmp_path / "trips" / "b c.csv").write_text("")
+    (tmp_path / "trips" / "_SUCCESS").write_text("")
+    assert {r["name"]: r["size"] for r in stage.list_files("trips/").collect()} == {"trips/new/a[1].csv": 4, "trips/b c.csv": 0}
+    assert stage.read_lines(files=["trips/new/a[1].csv", "trips/none.csv"]).count() == 2
+    (tmp_path / "trips" / "new" / "_late.csv").write_text("3\n")
+    for read in (lambda: stage.list_files(), lambda: stage.read_lines("trips/"), lambda: stage.read_lines(files=["trips/new/_late.csv"])):
+        with pytest.raises(ValueError, match="_late.csv"):
+            read()

@@ -48,7 +48,7 @@ def epoch_seconds_to_date(seconds: Column) -> Column:
 def staged_records(stage: Stage, prefix: str = ITEM_PREFIX) -> DataFrame:
     """Every staged record with its stage file name and 1-based row number."""
     df = (stage.spark.read.option("recursiveFileLookup", "true")
-          .parquet(stage.prefix_path(prefix)))
+          .parquet(stage.scan_path(prefix)))
     return df.select(stage.name_of(F.col("_metadata.file_path")).alias("file_name"),
                      (F.col("_metadata.row_index") + 1).alias("row_number"), "*")
 
@@ -161,7 +161,7 @@ def infer_schema(spark: SparkSession, path: str) -> DataFrame:
 
 
 def infer_item_schema(spark: SparkSession, stage_root: str) -> DataFrame:
-    return infer_schema(spark, Stage(spark, stage_root).prefix_path(ITEM_PREFIX))
+    return infer_schema(spark, Stage(spark, stage_root).scan_path(ITEM_PREFIX))
 
 
 def landed_items(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,14 @@ path relative to the stage root, e.g. ``trips/2024/01/part_0000.csv.gz``.
 Selection by prefix turns into a path glob plus recursive lookup; selection
 by name checks existence on the file system, so a name matching no file
 loads nothing instead of failing, and a name listed twice loads once.
+
+Spark scans pass over names that start with ``_`` or ``.``.  A stage refuses to
+be read while it holds such files, since their rows would be missing unnoticed.
 """
 
 from __future__ import annotations
 
+import re
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,6 +48,11 @@ def relative_name(path: Column, stage_root_qualified: str) -> Column:
                   F.substring(stripped, F.lit(len(bare) + 1), F.length(stripped)))
 
 
+def _refuse(names: list[str]) -> None:
+    if names:
+        raise ValueError(f"{len(names)} staged files have names that Spark passes over; rename them: {names[:20]}")
+
+
 class Stage:
     """A named file location; text records end at ``record_delimiter``."""
 
@@ -60,8 +69,30 @@ class Stage:
             return f"{self.root}/{prefix.rstrip('/')}"
         return f"{self.root}/{prefix}*"
 
+    def scan_path(self, prefix: str = "") -> str:
+        """The path of ``prefix`` for a scan, once nothing below it would be passed over."""
+        _refuse(self.hidden(prefix))
+        return self.prefix_path(prefix)
+
+    def hidden(self, prefix: str = "") -> list[str]:
+        """Names below ``prefix`` that Spark scans pass over, but for its own success marks.
+
+        Each folder level is matched by the file system; only hits come back.
+        """
+        path_of = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path_of(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found, level = [], self.prefix_path(prefix)
+        while fs.globStatus(path_of(level)):
+            found += [f.getPath().toString() for f in fs.globStatus(path_of(f"{level}/[_.]*")) or ()]
+            level += "/*"
+        names = [f.removeprefix(self.qualified_root).lstrip("/") for f in found]
+        return [n for n in names if not n.endswith("_SUCCESS")]
+
     def existing(self, names: Iterable[str]) -> list[str]:
-        """Paths of the named files that exist, each once, in first-listed order."""
+        """Paths of the named files that exist, each once, in first-listed order.
+
+        Characters that mean a pattern in a scan's path are escaped.
+        """
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         seen, out = set(), []
@@ -71,7 +102,8 @@ class Stage:
             seen.add(name)
             p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
             if p.getFileSystem(conf).isFile(p):
-                out.append(f"{self.root}/{name}")
+                out.append(f"{self.root}/" + re.sub(r"([\[\]{}*?\\])", r"\\\1", name))
+        _refuse([name for name in seen if re.search(r"(^|/)[_.]", name)])
         return out
 
     def ensure_folder(self, prefix: str) -> str:
@@ -80,15 +112,26 @@ class Stage:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(folder)
         p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+        _refuse(self.hidden(prefix))
         return folder
 
     def list_files(self, prefix: str = "") -> DataFrame:
-        """One row per staged file: name (stage path), size in bytes, modified time."""
+        """One row per staged file: name (stage path), size in bytes, modified time.
+
+        A scan leaves out empty files, so they come from its list of files; their
+        time isn't known.
+        """
         files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(self.prefix_path(prefix)))
-        return files.select(relative_name(F.col("path"), self.qualified_root).alias("name"),
-                            F.col("length").alias("size"),
-                            F.col("modificationTime").alias("last_modified"))
+                 .load(self.scan_path(prefix)))
+        filled = files.select(relative_name(F.col("path"), self.qualified_root).alias("name"),
+                              F.col("length").alias("size"),
+                              F.col("modificationTime").alias("last_modified"))
+        # The scan holds the list already; it is passed on as one text, by one call.
+        listed = self.spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join("\n", files._jdf.inputFiles())
+        names = (self.spark.createDataFrame([(listed,)], "listed string")
+                 .select(F.explode(F.split("listed", "\n")).alias("path")).where("path != ''")
+                 .select(self.name_of(F.col("path")).alias("name")))
+        return names.join(filled, "name", "left").withColumn("size", F.coalesce("size", F.lit(0)))
 
     def name_of(self, path: Column) -> Column:
         """Stage-relative name of a scan's ``_metadata.file_path``."""
@@ -120,7 +163,7 @@ class Stage:
                 return self.spark.createDataFrame([], "_path string, _block bigint, _rid bigint, line string")
             reader = self.spark.read
         else:
-            paths = [self.prefix_path(prefix or "")]
+            paths = [self.scan_path(prefix or "")]
             reader = self.spark.read.option("recursiveFileLookup", "true")
         return reader.option("lineSep", self.record_delimiter).text(paths).select(
             F.col("_metadata.file_path").alias("_path"),
