@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, duck
 from wharf.plans import people, trips
+from wharf.plans.items import infer_schema
 from wharf.sources.stage import Stage
 from wharf.streaming.loads import IncrementalTripLoad
 
@@ -162,3 +163,13 @@ def test_empty_files_are_listed_and_hidden_ones_refused(spark, tmp_path):
     for read in (lambda: stage.list_files(), lambda: stage.read_lines("trips/"), lambda: stage.read_lines(files=["trips/new/_late.csv"])):
         with pytest.raises(ValueError, match="_late.csv"):
             read()
+
+
+def test_columns_are_required_only_if_every_file_requires_them(spark, tmp_path):
+    import pyarrow as pa
+    from pyarrow import parquet
+    for name, required in (("a b", (True, True)), ("c", (True, False))):
+        schema = pa.schema([pa.field(c, pa.int64(), nullable=not r) for c, r in zip("xy", required)])
+        parquet.write_table(pa.table({"x": [1], "y": [2]}, schema=schema), tmp_path / f"{name}.parquet")
+    found = {r["column_name"]: (r["type"], r["nullable"]) for r in infer_schema(spark, str(tmp_path)).collect()}
+    assert found == {"x": ("bigint", False), "y": ("bigint", True)}

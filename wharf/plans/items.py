@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from wharf.functions.dates import date_from_epoch
 from wharf.operators.topk import top_k_per_group
 from wharf.session import materialize, new_work_dir
-from wharf.sources.stage import Stage
+from wharf.sources.stage import Stage, scanned_files
 from wharf.sources.tables import read_table
 from wharf.sources.typed_table import TypedTable
 
@@ -148,16 +149,34 @@ def item_values_stage_query(spark: SparkSession, stage_root: str) -> DataFrame:
                        epoch_seconds_to_date(F.col("date")).alias("date"), "value")
 
 
+def _required_columns(batches):
+    """Per Parquet file: the columns whose footer declares them as required."""
+    from pyarrow import fs, parquet
+    for batch in batches:
+        found = []
+        for path in batch["path"]:
+            system, name = fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+            with system.open_input_file(name) as file:
+                found += [f.name for f in parquet.read_schema(file) if not f.nullable]
+        yield pd.DataFrame({"column_name": pd.Series(found, dtype="object")})
+
+
 def infer_schema(spark: SparkSession, path: str) -> DataFrame:
     """Schema of staged Parquet files as rows (column_name, type, nullable, position).
 
-    Footers are read by Spark's schema merge across all files; only the
-    resulting schema (one entry per column) reaches the driver.
+    Types come from Spark's schema merge across all files.  Spark reads every
+    column as nullable, so the footers are asked too, in tasks: a column is
+    required only if each file requires it.
     """
-    schema = (spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
-              .parquet(path).schema)
-    rows = [(f.name, f.dataType.simpleString(), f.nullable, i + 1) for i, f in enumerate(schema.fields)]
-    return spark.createDataFrame(rows, "column_name string, type string, nullable boolean, position int")
+    scan = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(path)
+    files = scanned_files(scan).repartition(spark.sparkContext.defaultParallelism)
+    required = (files.mapInPandas(_required_columns, "column_name string")
+                .groupBy("column_name").agg(F.count(F.lit(1)).alias("_files"))
+                .where(F.col("_files") == files.count()))
+    rows = [(f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(scan.schema.fields)]
+    columns = spark.createDataFrame(rows, "column_name string, type string, position int")
+    return columns.join(required, "column_name", "left").select(
+        "column_name", "type", F.col("_files").isNull().alias("nullable"), "position")
 
 
 def infer_item_schema(spark: SparkSession, stage_root: str) -> DataFrame:

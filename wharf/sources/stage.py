@@ -37,6 +37,17 @@ def decoded_path(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """One row per file of a scan, empty ones included: its URI-encoded ``path``.
+
+    The scan holds this list already; it is passed on as one text, by one call.
+    """
+    jvm = scan.sparkSession.sparkContext._jvm
+    listed = jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    return (scan.sparkSession.createDataFrame([(listed,)], "listed string")
+            .select(F.explode(F.split("listed", "\n")).alias("path")).where("path != ''"))
+
+
 def relative_name(path: Column, stage_root_qualified: str) -> Column:
     """Stage-relative name of a plain (not URI-encoded) file path."""
     root = stage_root_qualified.rstrip("/") + "/"
@@ -126,11 +137,7 @@ class Stage:
         filled = files.select(relative_name(F.col("path"), self.qualified_root).alias("name"),
                               F.col("length").alias("size"),
                               F.col("modificationTime").alias("last_modified"))
-        # The scan holds the list already; it is passed on as one text, by one call.
-        listed = self.spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join("\n", files._jdf.inputFiles())
-        names = (self.spark.createDataFrame([(listed,)], "listed string")
-                 .select(F.explode(F.split("listed", "\n")).alias("path")).where("path != ''")
-                 .select(self.name_of(F.col("path")).alias("name")))
+        names = scanned_files(files).select(self.name_of(F.col("path")).alias("name"))
         return names.join(filled, "name", "left").withColumn("size", F.coalesce("size", F.lit(0)))
 
     def name_of(self, path: Column) -> Column:
