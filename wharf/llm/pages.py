@@ -29,9 +29,6 @@ from wharf.sources.tables import read_table
 #: A template class spans at least so many pages, and this share of a host's pages.
 LEAST_PAGES = 20
 SHARE = 0.9
-#: Constant texts are left out only where they are at most this share of a slot;
-#: beyond it, the pages are copies of one article.
-CONSTANT_SHARE = 0.2
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -138,11 +135,11 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """Each ``host``'s ``slot``, the container with most varying text, and ``constants``, digests of its fixed texts.
+    """Each ``host``'s ``slot``, the container with most varying text.
 
     A text is fixed when its class spans nearly all pages and holds other tokens
-    too, such as the containers around it.  So a host has hardly more constants
-    than one of its pages has texts.
+    too, such as the containers around it.  Fixed texts only tell which container
+    is the slot; those inside it, such as a heading that recurs, are kept.
     """
     tokens = pages.select("host", "page", "html").mapInArrow(
         _tokens, "host string, page bigint, container string, text bigint, size bigint, times bigint")
@@ -153,27 +150,24 @@ def templates(pages: DataFrame) -> DataFrame:
     classes = (vectors.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector", "pages").agg(F.count("*").alias("members"))
                .join(totals, "host").where((F.col("members") > 1) & (F.col("pages") >= SHARE * F.col("all"))).select("host", "vector", "pages"))
     fixed = vectors.where("text != 0").join(classes, ["host", "vector", "pages"], "left_semi").select(
-        "host", "container", "text", F.col("size").alias("fixed"))
+        "host", "container", F.col("size").alias("fixed"))
     slots = (vectors.groupBy("host", "container").agg(F.sum("size").alias("size"))
-             .join(fixed.groupBy("host", "container").agg(F.sum("fixed").alias("fixed"), F.collect_list("text").alias("texts")), ["host", "container"], "left")
+             .join(fixed.groupBy("host", "container").agg(F.sum("fixed").alias("fixed")), ["host", "container"], "left")
              .withColumn("fixed", F.coalesce("fixed", F.lit(0))))
-    few = F.col("fixed") <= CONSTANT_SHARE * F.col("size")
-    return slots.groupBy("host").agg(F.max_by("container", F.struct(F.col("size") - F.col("fixed"), F.col("container"))).alias("slot"),
-                                     F.flatten(F.collect_list(F.when(few, F.col("texts")))).alias("constants"))
+    return slots.groupBy("host").agg(F.max_by("container", F.struct(F.col("size") - F.col("fixed"), F.col("container"))).alias("slot"))
 
 
-def article_of(html: str, slot: str | None, constants: set[int]) -> str:
+def article_of(html: str, slot: str | None) -> str:
     """The page's article: its marked part, or else the host's slot, or else all blocks."""
     blocks = blocks_of(html)
     marked = [b for b in blocks if b.article]
     inside = marked or [b for b in blocks if slot is not None and (b.container + "/").startswith(slot + "/")] or blocks
-    return "\n".join(b.text for b in inside if not constants or _digest(b.text) not in constants)
+    return "\n".join(b.text for b in inside)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [article_of(html.as_py() or "", slot.as_py(), set(fixed.as_py() or ()))
-                 for html, slot, fixed in zip(*(batch.column(k) for k in (2, 3, 4)), strict=True)]
+        texts = [article_of(html.as_py() or "", slot.as_py()) for html, slot in zip(batch.column(2), batch.column(3), strict=True)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
@@ -187,7 +181,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     named = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.xxhash64("page_id", "url").alias("page"), F.col("html").cast("string").alias("html"))
     template = materialize(templates(named), "templates")
-    return named.join(template, "host", "left").select("page_id", "url", "html", "slot", "constants").mapInArrow(
+    return named.join(template, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(
         _extract, "page_id bigint, url string, text string, n_chars bigint")
 
 
