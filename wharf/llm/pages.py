@@ -35,7 +35,8 @@ _TOKEN = re.compile(
     r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"|</?[a-z][^>]*>|<[!?/][^>]*(?:>|\Z)|<[a-z][^>]*\Z", re.I | re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|itemprop)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_WORD = re.compile("[a-z]+")
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,42 +50,62 @@ contentinfo cookie cookies copyright dialog disclaimer disqus footer login masth
 newsletter notice notices notification pager pagination popup promo promotion recommended related replies respond search
 share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget
 """.split())
+#: Beside one of these, such a word tells how a container looks, not what it is: "has-sidebar", "comments-open".
+STATES = frozenset("has with no without is open opened closed enabled disabled layout".split())
 
 
 class Block(NamedTuple):
     container: str
     article: bool
     text: str
+    #: How many containers around it are marked as no part of the article.
+    ruled: int = 0
 
 
-def _marks(attributes: str) -> tuple[str, bool, bool]:
-    """Signature of a tag's attributes, whether they rule it out, and whether they mark an article."""
-    names, out, article = [], False, False
+def _marks(attributes: str) -> tuple[str, bool, bool, bool]:
+    """Signature of a tag's attributes, whether they hide it, whether a word rules it out, and whether they mark an article."""
+    names, hidden, ruled, article = [], False, False, False
     for m in _ATTRIBUTE.finditer(attributes):
-        value = (m[2] or m[3] or m[4] or "").lower()
-        words = re.findall(r"[a-z]+", value)
-        out |= m[1].lower() == "hidden" or not MARKS.isdisjoint(words)
-        article |= value in ("main", "articlebody")
-        names += words
-    return ".".join(names), out, article
+        name = m[1].lower()
+        if name == "hidden":
+            hidden = True
+        elif name in ("class", "id", "role", "itemprop"):
+            value = (m[2] or m[3] or m[4] or "").lower()
+            article |= value in ("main", "articlebody")
+            for part in value.split():
+                words = _WORD.findall(part)
+                ruled |= not MARKS.isdisjoint(words) and STATES.isdisjoint(words)
+                names += words
+    return ".".join(names), hidden, ruled and not article, article
+
+
+def _eligible(found: list[Block]) -> list[Block]:
+    """The blocks outside of ruled-out containers, or else the article that such a container holds."""
+    free = [b for b in found if not b.ruled]
+    marked = [b for b in found if b.article]
+    least = min((b.ruled for b in marked), default=0)
+    held = [b for b in marked if b.ruled == least]
+    return held if least and sum(len(b.text) for b in held) > sum(len(b.text) for b in free) else free
 
 
 def blocks_of(html: str) -> list[Block]:
     """Text blocks of a page that may belong to an article, in page order.
 
-    Character references are decoded and white space is made one space.
+    Character references are decoded and white space is made one space.  Words
+    in attributes never rule out the whole page, its main part or an article that
+    lies in no other one.
     """
     found: list[Block] = []
-    # Open elements: tag, path of containers, outside of articles, inside of one.
-    open_: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # Open elements: tag, path of containers, outside of articles, inside of one, ruled out how often.
+    open_: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]
     parts: list[str] = []
 
     def close() -> None:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
-            _, path, outside, article = open_[-1]
+            _, path, outside, article, ruled = open_[-1]
             if text and not outside:
-                found.append(Block(path, article, text))
+                found.append(Block(path, article, text, ruled))
             parts.clear()
 
     at = 0
@@ -95,7 +116,7 @@ def blocks_of(html: str) -> list[Block]:
         tag = (m[3] or "").lower()
         if tag == "br":
             parts.append(" ")
-        if not tag or tag in INLINE and not (m[4] and _marks(m[4])[1]) and not (m[2] and tag == open_[-1][0]) or tag == "br":
+        if not tag or tag in INLINE and not (m[4] and any(_marks(m[4])[1:3])) and not (m[2] and tag == open_[-1][0]) or tag == "br":
             continue
         close()
         if m[2]:
@@ -105,15 +126,17 @@ def blocks_of(html: str) -> list[Block]:
         elif tag not in VOID:
             if open_[-1][0] == "p" or tag == open_[-1][0] and tag in ("li", "td", "th", "tr", "dt", "dd", "option"):
                 open_.pop()
-            _, path, outside, article = open_[-1]
-            names, out, marked = _marks(m[4]) if m[4] else ("", False, False)
+            _, path, outside, article, ruled = open_[-1]
+            names, out, word, marked = _marks(m[4]) if m[4] else ("", False, False, False)
+            if word and tag not in ("html", "body", "main") and (tag != "article" or any(x[0] == "article" for x in open_)):
+                ruled += 1
             out |= tag in OUTSIDE or tag == "header" and not article
             if tag in SECTIONS:
                 path = f"{path}/{tag}.{names}" if names else f"{path}/{tag}"
-            open_.append((tag, path, outside or out, article or marked or tag in ("article", "main")))
+            open_.append((tag, path, outside or out, article or marked or tag in ("article", "main"), ruled))
     parts.append(html[at:])
     close()
-    return found
+    return _eligible(found)
 
 
 def _digest(text: str) -> int:
