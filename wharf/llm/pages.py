@@ -4,9 +4,10 @@ A page is read as text blocks inside nested containers.  Containers and texts ar
 tokens; each has an occurrence vector, which tells how often it occurs in which
 pages of the host.  Tokens with equal vectors form a class.  Classes that span
 nearly all pages nest into the host's template: its containers and its constant
-texts.  What is left are slots with varying text.  The article is the slot marked
-as such or else the one that holds most text, without the menus, adverts, forms
-and comments inside it.
+texts.  Containers of the template that hold nothing else are furniture; all others
+are slots with varying text.  The article is all slots of a page, whole, without the
+menus, adverts, forms and comments beside and inside them.  Where a page marks its
+article, slots outside of it don't count.
 """
 
 from __future__ import annotations
@@ -55,6 +56,7 @@ STATES = frozenset("has with no without is open opened closed enabled disabled l
 
 
 class Block(NamedTuple):
+    #: The innermost container around it; an article is one container with all that is in it.
     container: str
     article: bool
     text: str
@@ -131,7 +133,7 @@ def blocks_of(html: str) -> list[Block]:
             if word and tag not in ("html", "body", "main") and (tag != "article" or any(x[0] == "article" for x in open_)):
                 ruled += 1
             out |= tag in OUTSIDE or tag == "header" and not article
-            if tag in SECTIONS:
+            if tag in SECTIONS and not article:
                 path = f"{path}/{tag}.{names}" if names else f"{path}/{tag}"
             open_.append((tag, path, outside or out, article or marked or tag in ("article", "main"), ruled))
     parts.append(html[at:])
@@ -144,53 +146,53 @@ def _digest(text: str) -> int:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's distinct tokens: its containers (text 0) and its texts, by digest."""
+    """Each page's distinct tokens: its containers (text 0) and its texts, by digest, and whether they have letters."""
     for batch in batches:
         rows = []
         for host, page, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-            times: Counter[tuple[str, int, int]] = Counter()
-            for b in blocks_of(html.as_py() or ""):
-                times[b.container, 0, 0] += 1
-                times[b.container, _digest(b.text), len(b.text)] += 1
+            blocks = blocks_of(html.as_py() or "")
+            times = Counter((b.container, _digest(b.text), any(map(str.isalpha, b.text))) for b in blocks)
+            times.update({(b.container, 0, False) for b in blocks})
             rows += [(host, page, *token, n) for token, n in times.items()]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["host", "page", "container", "text", "size", "times"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["host", "page", "container", "text", "letters", "times"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """Each ``host``'s ``slot``, the container with most varying text.
+    """Each ``host``'s ``furniture``: containers of its template without a slot for text.
 
-    A text is fixed when its class spans nearly all pages and holds other tokens
-    too, such as the containers around it.  Fixed texts only tell which container
-    is the slot; those inside it, such as a heading that recurs, are kept.
+    A token belongs to the template when its class spans nearly all pages and holds
+    other tokens too, such as the containers around it.  So a host has hardly more
+    furniture than one of its pages has containers.  Varying numbers, such as
+    counters, make no slot.
     """
     tokens = pages.select("host", "page", "html").mapInArrow(
-        _tokens, "host string, page bigint, container string, text bigint, size bigint, times bigint")
+        _tokens, "host string, page bigint, container string, text bigint, letters boolean, times bigint")
     # The hashes of a token's pages add up to its occurrence vector's, before the shuffle.
-    vectors = materialize(tokens.groupBy("host", "container", "text").agg(
-        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"), F.sum(F.col("size") * F.col("times")).alias("size")), "tokens")
+    vectors = materialize(tokens.groupBy("host", "container", "text", "letters").agg(
+        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages")), "tokens")
     totals = pages.groupBy("host").agg(F.count("*").alias("all"))
-    classes = (vectors.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector", "pages").agg(F.count("*").alias("members"))
-               .join(totals, "host").where((F.col("members") > 1) & (F.col("pages") >= SHARE * F.col("all"))).select("host", "vector", "pages"))
-    fixed = vectors.where("text != 0").join(classes, ["host", "vector", "pages"], "left_semi").select(
-        "host", "container", F.col("size").alias("fixed"))
-    slots = (vectors.groupBy("host", "container").agg(F.sum("size").alias("size"))
-             .join(fixed.groupBy("host", "container").agg(F.sum("fixed").alias("fixed")), ["host", "container"], "left")
-             .withColumn("fixed", F.coalesce("fixed", F.lit(0))))
-    return slots.groupBy("host").agg(F.max_by("container", F.struct(F.col("size") - F.col("fixed"), F.col("container"))).alias("slot"))
-
-
-def article_of(html: str, slot: str | None) -> str:
-    """The page's article: its marked part, or else the host's slot, or else all blocks."""
+    key = ["host", "vector", "pages"]
+    classes = (vectors.where(F.col("pages") >= LEAST_PAGES).groupBy(key).agg(F.count("*").alias("members"))
+               .join(totals, "host").where((F.col("members") > 1) & (F.col("pages") >= SHARE * F.col("all"))).select(key))
+    slots = vectors.where("letters").join(classes, key, "left_anti").select("host", "container").distinct()
+    return (vectors.where("text = 0").join(classes, key, "left_semi").join(slots, ["host", "container"], "left_anti")
+            .groupBy("host").agg(F.collect_list("container").alias("furniture")))
+
+
+def article_of(html: str, furniture: set[str]) -> str:
+    """The text of the page's slots and of all that lies inside them; of all its blocks if it has no slot."""
     blocks = blocks_of(html)
-    marked = [b for b in blocks if b.article]
-    inside = marked or [b for b in blocks if slot is not None and (b.container + "/").startswith(slot + "/")] or blocks
-    return "\n".join(b.text for b in inside)
+    blocks = [b for b in blocks if b.article] or blocks
+    slots = {b.container for b in blocks} - furniture
+    # Text that lies loose in the page's body doesn't make all of the page one slot.
+    around = tuple(f"{s}/" for s in slots if s and not re.fullmatch(r"/body[^/]*", s))
+    return "\n".join(b.text for b in blocks if not slots or b.container in slots or b.container.startswith(around))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [article_of(html.as_py() or "", slot.as_py()) for html, slot in zip(batch.column(2), batch.column(3), strict=True)]
+        texts = [article_of(html.as_py() or "", set(furniture.as_py() or ())) for html, furniture in zip(batch.column(2), batch.column(3), strict=True)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
@@ -204,7 +206,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     named = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.xxhash64("page_id", "url").alias("page"), F.col("html").cast("string").alias("html"))
     template = materialize(templates(named), "templates")
-    return named.join(template, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(
+    return named.join(template, "host", "left").select("page_id", "url", "html", "furniture").mapInArrow(
         _extract, "page_id bigint, url string, text string, n_chars bigint")
 
 
