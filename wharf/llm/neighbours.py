@@ -117,17 +117,19 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, count: int = 5) -> Data
 
     Vectors that are null, zero, or hold nulls or numbers that aren't finite take
     no part, nor do rows without an id or with another length than most vectors
-    have.  Rows that repeat an id count once.
+    have.  Rows that repeat an id count once; if their vectors differ, the smallest
+    in array order counts.
     """
     values = F.col("embedding").cast("array<double>")
     whole = vectors.select(F.col("vec_id").cast("bigint").alias("id"), values.alias("vector")).where(
         F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0)
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    sizes = (whole.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("rows"), F.count_if(F.col("id") % every == 0).alias("queries"))
-             .orderBy(F.desc("rows"), "size").first())
-    if sizes is None:
+    common = whole.groupBy(F.size("vector").alias("size")).agg(F.count_distinct("id").alias("rows")).orderBy(F.desc("rows"), "size").first()
+    if common is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    whole = whole.where(F.size("vector") == sizes["size"])
+    # One row per id, or copies of a near vector would take the places of others.
+    whole = materialize(whole.where(F.size("vector") == common["size"]).groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
+    sizes = whole.agg(F.count("*").alias("rows"), F.count_if(F.col("id") % every == 0).alias("queries")).first()
     sample = whole.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(PIVOTS).toArrow()
     pivots = _unit(sample["vector"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1))
 
@@ -143,9 +145,8 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, count: int = 5) -> Data
         dealt(whole.where(F.col("id") % every == 0), groups, parts, lambda g, p: p * groups + g, True))
     found = (cells.repartition("cell").sortWithinPartitions("cell", F.desc("query"))
              .mapInArrow(_search(pivots, count), "query_id bigint, vec_id bigint, score double"))
-    best = materialize(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), "neighbours")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    return materialize(found, "neighbours").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
