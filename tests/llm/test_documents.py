@@ -76,6 +76,12 @@ def test_near_duplicates(docs, node_size, monkeypatch):
         assert Counter(r["doc_id"] for r in kept.select("doc_id").collect()) == Counter({*group.values(), None})
 
 
+def test_repeated_ids_with_different_texts(spark):
+    rows = [(1, BASE[0]), (2, changed(BASE[0], 1)), (2, BASE[1]), (2, BASE[1]), (3, BASE[2]), (3, BASE[3]), (4, BASE[3]), (None, BASE[0])]
+    kept = distinct_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(r["text"] for r in kept) == Counter([*BASE[:4], BASE[0]])
+
+
 def test_components_over_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "TASK_EDGES", 60)
     edges = [(i, i + 1) for i in range(100)] + [(300, 200 + i) for i in range(50)] + [(7, 7)]

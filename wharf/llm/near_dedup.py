@@ -304,15 +304,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def distinct_documents(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
-    """One document of each near-duplicate group; of rows that repeat a ``doc_id``, any one."""
-    groups = near_duplicates(documents, threshold=threshold)
-    copies = materialize(groups.where("not kept").select("doc_id").distinct(), "copies")
-    left = documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """One document of each near-duplicate group.
+
+    Rows that repeat a ``doc_id`` are one document if their texts are equal, and
+    documents of their own if not.
+    """
     repeated = materialize(documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id"), "repeated")
     if repeated.isEmpty():
-        return left
-    once = left.join(repeated, "doc_id", "left_anti").select(documents.columns)
-    return once.union(left.join(repeated, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id"]))
+        copies = materialize(near_duplicates(documents, threshold=threshold).where("not kept").select("doc_id").distinct(), "copies")
+        return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    # One text of each repeated id goes by that id, the others by numbers above all usual ids.
+    text = F.xxhash64("text")
+    firsts = materialize(documents.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(text).alias("first_text")), "repeated")
+    other = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    named = documents.join(firsts, "doc_id", "left").withColumn(
+        "text_id", F.when(F.col("first_text") != text, other).otherwise(F.col("doc_id").cast("bigint")))
+    copies = materialize(near_duplicates(named, "text_id", threshold=threshold).where("not kept").select("text_id").distinct(), "copies")
+    left = named.join(copies, "text_id", "left_anti")
+    return left.where("first_text is null").select(documents.columns).union(
+        left.where("first_text is not null").dropDuplicates(["text_id"]).select(documents.columns))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
