@@ -99,6 +99,13 @@ def test_benchmark_leaks(spark, docs):
     assert left.columns == docs.columns and left.count() == len(TEXTS) + 2 - 4
 
 
+def test_short_items_in_long_documents(spark):
+    texts = [f"{BASE[0]} Blue  whale song {BASE[1]}", f"{BASE[0]} blue {BASE[1]} whale song", "blue whale song", "song", "whale", None]
+    items = [(1, "blue whale song"), (2, "SONG"), (3, "song blue"), (4, ITEM)]
+    found = benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in found.collect()) == [(0, 1, 1), (0, 2, 1), (1, 2, 1), (2, 1, 1), (2, 2, 1), (3, 2, 1)]
+
+
 def test_license_notices(spark):
     texts = ["Some text.\nLicensed under CC BY-NC 4.0.", "this work is licensed under the GNU general public license version 3", "We talk of a license.", None]
     found = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()

@@ -10,6 +10,9 @@ verified by exact containment of the item's shingles in the document's.
 A passage that holds three quarters of an item's shingles has a similarity of at
 least 0.27 with its window, so a pair is missed with a probability of at most
 (1 - 0.27) ** BANDS, some 0.00004.
+
+Items shorter than a shingle form classes by their number of words, and are found
+as exact runs of that many words.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from wharf.session import materialize
 
 #: Bands of one minwise hash each.
 BANDS = 32
+#: Words of a shingle.
+WIDTH = 5
 #: Bits of the maps that tell which hashes can belong to an item.  Their size is
 #: fixed whatever the number of items; with more items they let more through.
 MAP_BITS = 1 << 23
@@ -59,11 +64,17 @@ def _item_rows(between: np.ndarray) -> Callable:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column(1)):
-                items = shingles_of(words_of(data, offsets, between))
+                words = words_of(data, offsets, between)
+                counts = np.diff(words.bounds).tolist()
+                items = shingles_of(words, WIDTH)
                 tokens, rows = smallest(items, _FACTORS), []
                 for i in range(last - first):
                     own = distinct(items, i)
-                    if len(own):
+                    if 0 < counts[i] < WIDTH:
+                        # Its only shingle is its key; its class is below 0.
+                        places = np.concatenate([x + np.uint64(MAP_BITS) for x in _places(own)])
+                        rows.append((batch.column(0)[first + i].as_py(), -counts[i], own.view(np.int64), own.view(np.int64), places.view(np.int64)))
+                    elif len(own):
                         c = _class(len(own))
                         places = np.concatenate([*_places(own), *(x + np.uint64(MAP_BITS) for x in _places(_keys(tokens[i], c)))])
                         rows.append((batch.column(0)[first + i].as_py(), c, own.view(np.int64), _keys(tokens[i], c).view(np.int64), places.view(np.int64)))
@@ -118,6 +129,26 @@ def _suspects(classes: list[int], packed: bytes, between: np.ndarray) -> Callabl
     return work
 
 
+def _runs(lengths: list[int], packed: bytes, between: np.ndarray) -> Callable:
+    """Runs of so many words in each document that may be an item."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(np.frombuffer(packed, np.uint8)).view(bool)[MAP_BITS:]
+        for batch in batches:
+            for start, _, data, offsets in text_slices(batch.column(1)):
+                words = words_of(data, offsets, between)
+                for length in lengths:
+                    runs = shingles_of(words, length)
+                    at = _known(runs.hashes, bits)
+                    if len(at):
+                        docs = np.searchsorted(runs.bounds, at, "right") - 1
+                        found = np.unique(np.stack([docs.astype(np.uint64), runs.hashes[at]]), axis=1)
+                        yield pa.RecordBatch.from_arrays(
+                            [batch.column(0).take(pa.array(found[0].astype(np.int64) + start)), pa.array(found[1].view(np.int64))], ["doc", "key"])
+
+    return work
+
+
 def _verified(threshold: float, between: np.ndarray) -> Callable:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, own = None, None
@@ -147,23 +178,29 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str, item_id: str
     their quotient ``containment``; a document without items has no row.
 
     Null and blank texts hold nothing and lie in nothing.  An item of fewer than
-    five words is one shingle, found in documents that are just those words.
+    five words is one shingle, found in every document that holds those words in a row.
     Items with equal texts are all found.  Rows that repeat an id count once;
     rows without an id are left out.  Empty tables give an empty result.
     """
     short = items.where(F.col(item_id).isNotNull()).select(F.col(item_id).cast("bigint").alias("item"), F.col(text).cast("string").alias("text"))
     parts = materialize(short.mapInArrow(_item_rows(between), "item bigint, class bigint, shingles array<bigint>, keys array<bigint>, places array<bigint>"), "items")
-    # Both of these are bounded: some 40 classes, and one row per 64 bits of the fixed maps.
+    # Both of these are bounded: some 50 classes, and one row per 64 bits of the fixed maps.
     classes = sorted(row[0] for row in parts.select("class").distinct().collect())
     words = (parts.select(F.explode("places").alias("place")).groupBy(F.shiftright("place", 6).cast("int").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(63 - place % 64 as int))")).alias("bits")).toArrow())
     bits = np.zeros(2 * MAP_BITS // 64, np.int64)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
     long = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).cast("string").alias("text"))
-    suspects = materialize(long.mapInArrow(_suspects(classes, bits.byteswap().tobytes(), between), "doc bigint, text string, keys array<bigint>"), "suspects")
+    packed = bits.byteswap().tobytes()
+    suspects = materialize(long.mapInArrow(_suspects([c for c in classes if c > 0], packed, between), "doc bigint, text string, keys array<bigint>"), "suspects")
     pairs = (suspects.select("doc", F.explode("keys").alias("key"))
-             .join(parts.select("item", F.explode("keys").alias("key")), "key").select("doc", "item").distinct())
+             .join(parts.where("class > 0").select("item", F.explode("keys").alias("key")), "key").select("doc", "item").distinct())
     both = pairs.join(parts.select("item", "shingles"), "item").join(suspects.select("doc", "text"), "doc").select("doc", "text", "item", "shingles")
     found = both.mapInArrow(_verified(threshold, between), "doc bigint, item bigint, n_shingles bigint, n_shared bigint").distinct()
+    lengths = [-c for c in classes if c < 0]
+    if lengths:
+        runs = long.mapInArrow(_runs(lengths, packed, between), "doc bigint, key bigint")
+        brief = parts.where("class < 0").select("item", F.explode("keys").alias("key"))
+        found = found.union(runs.join(brief, "key").select("doc", "item", F.lit(1).cast("bigint"), F.lit(1).cast("bigint")).distinct())
     return found.select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), "n_shingles", "n_shared",
                         (F.col("n_shared") / F.col("n_shingles")).alias("containment"))
