@@ -56,6 +56,7 @@ CASES = [
     ("station_day_top_routes", trips.station_day_top_routes, trips.STATION_DAY_TOP_ROUTES_SQL),
     ("item_weekly_store_units", items.item_weekly_store_units, items.ITEM_WEEKLY_STORE_UNITS_SQL),
     ("bike_relocations", trip_warehouse.bike_relocations, trip_warehouse.BIKE_RELOCATIONS_SQL),
+    ("privilege_since", access.privilege_since, access.PRIVILEGE_SINCE_SQL),
     ("role_drop_impact", access.role_drop_impact, access.ROLE_DROP_IMPACT_SQL),
 ]
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.operators.closure import transitive_closure
+from wharf.operators.closure import earliest_closure, transitive_closure
+from wharf.session import materialize
 from wharf.sources.tables import read_table
 
 # Table privileges that ``ALL`` stands for.
@@ -80,7 +81,12 @@ def principal_roles(grants: DataFrame, closure: DataFrame) -> DataFrame:
 
 
 def table_privilege_grants(grants: DataFrame, objects: DataFrame) -> DataFrame:
-    """(role, object_name, privilege) for every table a privilege grant covers."""
+    """(role, object_name, schema_name, privilege) for every table a privilege grant covers."""
+    return table_privilege_times(grants, objects).drop("since").distinct()
+
+
+def table_privilege_times(grants: DataFrame, objects: DataFrame) -> DataFrame:
+    """Covered tables as above, once per grant, with the time at which both it and the table exist."""
     g = (grants.where(F.upper("granted_on").isin("TABLE", "ALL_TABLES", "FUTURE_TABLES")
                       & (F.upper("granted_to") == "ROLE"))
          .select("seq", F.upper("grantee_name").alias("role"),
@@ -90,20 +96,20 @@ def table_privilege_grants(grants: DataFrame, objects: DataFrame) -> DataFrame:
     tables = (objects.where(F.upper("kind") == "TABLE")
               .select(F.upper("object_name").alias("object_name"),
                       F.upper("parent").alias("schema_name"), "created_seq"))
+    both = F.greatest("seq", "created_seq").alias("since")
     direct = (g.where(F.col("granted_on") == "TABLE")
               .join(tables, F.col("target") == F.col("object_name"))
-              .select("role", "object_name", "schema_name", "privilege"))
+              .select("role", "object_name", "schema_name", "privilege", both))
     schema_wide = (g.where(F.col("granted_on") != "TABLE")
                    .join(tables, F.col("target") == F.col("schema_name"))
                    .where(((F.col("granted_on") == "ALL_TABLES") & (F.col("created_seq") < F.col("seq")))
                           | ((F.col("granted_on") == "FUTURE_TABLES") & (F.col("created_seq") > F.col("seq"))))
-                   .select("role", "object_name", "schema_name", "privilege"))
-    expanded = (direct.unionByName(schema_wide)
-                .withColumn("privilege", F.explode(
-                    F.when(F.col("privilege") == "ALL",
-                           F.array(*[F.lit(p) for p in ALL_TABLE_PRIVILEGES]))
-                    .otherwise(F.array("privilege")))))
-    return expanded.distinct()
+                   .select("role", "object_name", "schema_name", "privilege", both))
+    return (direct.unionByName(schema_wide)
+            .withColumn("privilege", F.explode(
+                F.when(F.col("privilege") == "ALL",
+                       F.array(*[F.lit(p) for p in ALL_TABLE_PRIVILEGES]))
+                .otherwise(F.array("privilege")))))
 
 
 def usage_grants(grants: DataFrame, level: str) -> DataFrame:
@@ -148,6 +154,59 @@ def effective_privileges(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "catalog_objects"))
 
 
+def acting_since(grants: DataFrame) -> DataFrame:
+    """(principal_kind, principal_name, role, since): when each grantee could first act through a role.
+
+    A chain of memberships holds from its latest grant on; the chain completed first
+    counts.  A role acts as itself from the start.
+    """
+    edges = (grants.where(F.upper("granted_on") == "ROLE")
+             .groupBy(F.upper("granted_to").alias("principal_kind"), F.upper("grantee_name").alias("principal_name"),
+                      F.upper("object_name").alias("role")).agg(F.min("seq").alias("since")))
+    closure = earliest_closure(edges.where(F.col("principal_kind") == "ROLE"), "principal_name", "role")
+    via = (edges.withColumnsRenamed({"role": "mid", "since": "first"})
+           .join(closure.select(F.col("principal_name").alias("mid"), "role", "since"), "mid")
+           .select("principal_kind", "principal_name", "role", F.greatest("first", "since").alias("since")))
+    itself = (grants.where(F.upper("granted_to") == "ROLE").select(F.upper("grantee_name").alias("role")).distinct()
+              .select(F.lit("ROLE").alias("principal_kind"), F.col("role").alias("principal_name"), "role", F.lit(0).cast("bigint").alias("since")))
+    return (edges.unionByName(via).unionByName(itself)
+            .groupBy("principal_kind", "principal_name", "role").agg(F.min("since").alias("since")))
+
+
+def privilege_since_from(grants: DataFrame, objects: DataFrame) -> DataFrame:
+    """Effective privileges with ``since_seq``, the statement number from which on each held.
+
+    A privilege needs three things, each of which may come through another role: a grant
+    that covers the table, and usage of its schema and of its database.  It holds once
+    the last of them does.
+    """
+    acting = materialize(acting_since(grants), "acting")
+    principal = ["principal_kind", "principal_name"]
+
+    def usage_on(level: str, name: str) -> DataFrame:
+        given = grants.where((F.upper("granted_on") == level) & (F.upper("privilege") == "USAGE") & (F.upper("granted_to") == "ROLE"))
+        given = given.groupBy(F.upper("grantee_name").alias("role"), F.upper("object_name").alias(name)).agg(F.min("seq").alias("seq"))
+        return acting.join(given, "role").groupBy(*principal, name).agg(F.min(F.greatest("since", "seq")).alias(f"{name}_since"))
+
+    schemas = (objects.where(F.upper("kind") == "SCHEMA")
+               .select(F.upper("object_name").alias("schema_name"), F.upper("parent").alias("database_name")))
+    usable = (usage_on("SCHEMA", "schema_name").join(schemas, "schema_name")
+              .join(usage_on("DATABASE", "database_name"), [*principal, "database_name"])
+              .select(*principal, "schema_name", F.greatest("schema_name_since", "database_name_since").alias("usable_since")))
+    keys = ["role", "object_name", "schema_name", "privilege"]
+    covered = table_privilege_times(grants, objects).groupBy(*keys).agg(F.min("since").alias("covered_since"))
+    # Roles meet the schemas they cover before any table is looked at.
+    through = (acting.join(covered.select("role", "schema_name").distinct(), "role").join(usable, [*principal, "schema_name"]))
+    return (through.join(covered, ["role", "schema_name"])
+            .groupBy(*principal, "object_name", "privilege")
+            .agg(F.min(F.greatest("since", "usable_since", "covered_since")).alias("since_seq")))
+
+
+def privilege_since(spark: SparkSession, root: str) -> DataFrame:
+    """Since when each user or role has held each table privilege."""
+    return privilege_since_from(read_table(spark, root, "grants"), read_table(spark, root, "catalog_objects"))
+
+
 def drop_roles(grants: DataFrame, roles: tuple[str, ...]) -> DataFrame:
     """The grants left after dropping ``roles``: none made to them, none of them.
 
@@ -232,6 +291,34 @@ WHERE EXISTS (SELECT 1 FROM usage u WHERE u.pk = a.pk AND u.pn = a.pn AND u.on_k
   AND EXISTS (SELECT 1 FROM usage u WHERE u.pk = a.pk AND u.pn = a.pn AND u.on_kind = 'SCHEMA' AND u.target = x.schema_name)
 """
 
+# Walks every (grantee, role, time) that some chain gives, then takes the first time of each need.
+PRIVILEGE_SINCE_SQL = """
+WITH RECURSIVE e AS (SELECT upper(granted_to) AS k, upper(grantee_name) AS g, upper(object_name) AS r, MIN(seq) AS t
+                     FROM grants WHERE upper(granted_on) = 'ROLE' GROUP BY 1, 2, 3),
+walk(k, g, r, t) AS (SELECT k, g, r, t FROM e
+  UNION SELECT w.k, w.g, e.r, greatest(w.t, e.t) FROM walk w JOIN e ON e.k = 'ROLE' AND e.g = w.r),
+acting AS (SELECT k, g, r, MIN(t) AS t FROM (SELECT * FROM walk
+           UNION ALL SELECT DISTINCT 'ROLE', upper(grantee_name), upper(grantee_name), 0 FROM grants WHERE upper(granted_to) = 'ROLE')
+           GROUP BY 1, 2, 3),
+p AS (SELECT seq, upper(grantee_name) AS r, upper(granted_on) AS on_kind, upper(object_name) AS target, upper(privilege) AS privilege
+      FROM grants WHERE upper(granted_to) = 'ROLE' AND upper(granted_on) <> 'ROLE'),
+usage AS (SELECT a.k, a.g, p.on_kind, p.target, MIN(greatest(a.t, p.seq)) AS t FROM acting a JOIN p USING (r)
+          WHERE p.privilege = 'USAGE' GROUP BY 1, 2, 3, 4),
+covered AS (SELECT p.r, upper(o.object_name) AS object_name, upper(o.parent) AS schema_name, greatest(p.seq, o.created_seq) AS t,
+                   UNNEST(CASE p.privilege WHEN 'ALL' THEN ['SELECT', 'INSERT', 'UPDATE', 'DELETE'] ELSE [p.privilege] END) AS privilege
+            FROM p JOIN catalog_objects o ON upper(o.kind) = 'TABLE' AND (
+              (p.on_kind = 'TABLE' AND upper(o.object_name) = p.target)
+              OR (p.on_kind = 'ALL_TABLES' AND upper(o.parent) = p.target AND o.created_seq < p.seq)
+              OR (p.on_kind = 'FUTURE_TABLES' AND upper(o.parent) = p.target AND o.created_seq > p.seq)))
+SELECT a.k AS principal_kind, a.g AS principal_name, c.object_name, c.privilege,
+       MIN(greatest(a.t, c.t, s.t, d.t)) AS since_seq
+FROM acting a JOIN covered c USING (r)
+JOIN catalog_objects o ON upper(o.kind) = 'SCHEMA' AND upper(o.object_name) = c.schema_name
+JOIN usage s ON s.k = a.k AND s.g = a.g AND s.on_kind = 'SCHEMA' AND s.target = c.schema_name
+JOIN usage d ON d.k = a.k AND d.g = a.g AND d.on_kind = 'DATABASE' AND d.target = upper(o.parent)
+GROUP BY 1, 2, 3, 4
+"""
+
 UNGRANTED_TABLES_SQL = f"""
 SELECT object_name, created_seq FROM catalog_objects t
 WHERE upper(kind) = 'TABLE'

@@ -144,9 +144,10 @@ def person_columns(doc) -> list:
             V.get(doc, "$.gender", "string").alias("gender")]
 
 
-def shred(docs: DataFrame) -> DataFrame:
+def shred(docs: DataFrame, *keep: str) -> DataFrame:
+    """Typed columns per document, after the columns to ``keep``."""
     d = F.col("doc")
-    return docs.select(*person_columns(d),
+    return docs.select(*keep, *person_columns(d),
                        V.get(d, "$.city", "string").alias("city"),
                        V.get(d, "$.job.salary", "decimal(38,0)").alias("salary"),
                        V.get(d, "$.job.title", "string").alias("title"))
@@ -280,13 +281,14 @@ json_extract_string(doc, '$.last_name') AS last_name,
 json_extract_string(doc, '$.gender') AS gender
 """
 
-SHRED_PEOPLE_SQL = f"""
-SELECT {PERSON_COLUMNS_SQL}, json_extract_string(doc, '$.city') AS city,
-       TRY_CAST(json_extract_string(doc, '$.job.salary') AS DECIMAL(38,0)) AS salary,
-       json_extract_string(doc, '$.job.title') AS title
-FROM ({VALID_PEOPLE_SQL})
+SHRED_COLUMNS_SQL = f"""
+{PERSON_COLUMNS_SQL}, json_extract_string(doc, '$.city') AS city,
+TRY_CAST(json_extract_string(doc, '$.job.salary') AS DECIMAL(38,0)) AS salary,
+json_extract_string(doc, '$.job.title') AS title
 """
 
+SHRED_PEOPLE_SQL = f"SELECT {SHRED_COLUMNS_SQL} FROM ({VALID_PEOPLE_SQL})"
+
 PEOPLE_LANGUAGE_ROWS_SQL = f"""
 SELECT {PERSON_COLUMNS_SQL},
        TRY_CAST(json_extract_string(doc, '$.job.salary') AS DECIMAL(38,0)) AS salary,
