@@ -76,6 +76,26 @@ def test_near_duplicates(docs, node_size, monkeypatch):
         assert Counter(r["doc_id"] for r in kept.select("doc_id").collect()) == Counter({*group.values(), None})
 
 
+def test_large_groups_of_near_copies_take_linear_work(spark, monkeypatch):
+    for name, value in (("NODE_SIZE", 16), ("PIVOTS", 4), ("DEPTH", 0)):
+        monkeypatch.setattr(near_dedup, name, value)
+    base, made = " ".join(words(120)), []
+    monkeypatch.setattr(near_dedup, "_outside", lambda *args, own=near_dedup._outside: made.append(own(*args)) or made[-1])
+    for size in (150, 600):
+        rows = [(i, changed(base, 1)) for i in range(size)] + [(size + i, " ".join(words(30))) for i in range(20)]
+        groups = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+        assert sum(r.component_id == 0 for r in groups) == size and sum(r.kept for r in groups) == 21
+    # Once the copies are one group, none has to meet the others again.
+    assert [rows.count() for rows in made] == [0, 0]
+
+
+def test_an_id_links_the_texts_it_holds(spark):
+    one, other = " ".join(words(30)), " ".join(words(30))
+    rows = [(1, one), (3, other), (5, one), (5, other), (7, " ".join(words(30)))]
+    groups = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [r.component_id for r in sorted(groups)] == [1, 1, 1, 1, 7]
+
+
 def test_repeated_ids_with_different_texts(spark):
     rows = [(1, BASE[0]), (2, changed(BASE[0], 1)), (2, BASE[1]), (2, BASE[1]), (3, BASE[2]), (3, BASE[3]), (4, BASE[3]), (None, BASE[0])]
     kept = distinct_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()

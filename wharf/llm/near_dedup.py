@@ -8,9 +8,14 @@ The join grows independent trees.  A tree's first level puts each document under
 one minwise token; two similar documents meet there with a probability equal to
 their similarity.  A node with too many documents branches: its documents go on
 under two further minwise tokens each, which keeps similar documents together and
-parts those that only share a passage.  Small nodes, and what branching has not
-made small, are compared exhaustively on sketches.  Only pairs that could still
-join two groups are then confirmed on the full shingle sets.
+parts those that only share a passage.  Small nodes are compared exhaustively on
+sketches.
+
+What branching has not made small is mostly one group of near copies.  Its documents
+are dealt to blocks, and some pivots go to every block: what is similar to a pivot, or
+to something that is, is one group from then on and needs no comparing with itself.
+Only the documents left outside of the node's largest group still meet all others.
+Last, pairs that could join two groups are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.llm.components import components
@@ -35,6 +40,8 @@ TOKENS = 24
 NODE_SIZE = 1024
 #: Levels of branching below the first before a node is compared in blocks.
 DEPTH = 2
+#: Documents of a large node that go to all of its blocks, about.
+PIVOTS = 32
 #: Sketch positions, each with the smallest hash of its share of the hash space.
 BINS = 512
 
@@ -217,38 +224,65 @@ def _similar(threshold: float) -> Callable:
     return work
 
 
-def _nodes(found: DataFrame) -> DataFrame:
-    """``node``, ``id``: the nodes of all trees whose documents are to be compared."""
+def _nodes(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node``, ``id``: the small nodes of all trees; and, with ``blocks``, those that stayed large."""
     branch = F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)),
                                    lambda k: F.xxhash64(k, F.element_at("tokens", k + 1))))
     level = materialize(found.select(branch.alias("node"), "id"), "nodes")
-    leaves = []
+    leaves = None
     for depth in range(DEPTH + 1):
         counts = materialize(level.groupBy("node").agg(F.count("*").alias("count")).where("count > 1"), "counts")
         joined = level.join(counts, "node")
-        if counts.where(F.col("count") > NODE_SIZE).isEmpty():
-            leaves.append(joined.select("node", "id"))
-            break
-        blocks = F.ceil(F.col("count") / NODE_SIZE).cast("int")
-        if depth < DEPTH:
-            leaves.append(joined.where(F.col("count") <= NODE_SIZE).select("node", "id"))
-            large = joined.where(F.col("count") > NODE_SIZE).select("node", "id").join(found.select("id", "tokens"), "id")
-            # Two tokens per node, picked by the node's own hash from those no tree starts with.
-            spare = TOKENS - TREES
-            first = F.pmod(F.col("node"), F.lit(spare)).cast("int")
-            picks = F.array(first, F.pmod(first + 1 + F.pmod(F.shiftright("node", 8), F.lit(spare - 1)).cast("int"), F.lit(spare)))
-            below = F.explode(F.transform(picks, lambda k: F.xxhash64("node", k, F.element_at("tokens", k + TREES + 1))))
-            level = materialize(large.select(below.alias("node"), "id"), "nodes")
-        else:
-            # Every two blocks of what is still large meet in a node of their own.
-            own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-            meet = F.explode(F.transform(F.sequence(F.lit(0), blocks - 1),
-                                         lambda k: F.xxhash64("node", F.least(own, k), F.greatest(own, k))))
-            leaves.append(joined.select(meet.alias("node"), "id"))
-    whole = leaves[0]
-    for part in leaves[1:]:
-        whole = whole.union(part)
-    return whole
+        small = joined.where(F.col("count") <= NODE_SIZE).select("node", "id")
+        leaves = small if leaves is None else leaves.union(small)
+        large = joined.where(F.col("count") > NODE_SIZE)
+        if depth == DEPTH or counts.where(F.col("count") > NODE_SIZE).isEmpty():
+            return leaves, large.select("node", "id", F.ceil(F.col("count") / NODE_SIZE).cast("int").alias("blocks"))
+        # Two tokens per node, picked by the node's own hash from those no tree starts with.
+        spare = TOKENS - TREES
+        first = F.pmod(F.col("node"), F.lit(spare)).cast("int")
+        picks = F.array(first, F.pmod(first + 1 + F.pmod(F.shiftright("node", 8), F.lit(spare - 1)).cast("int"), F.lit(spare)))
+        below = F.explode(F.transform(picks, lambda k: F.xxhash64("node", k, F.element_at("tokens", k + TREES + 1))))
+        level = materialize(large.select("node", "id").join(found.select("id", "tokens"), "id").select(below.alias("node"), "id"), "nodes")
+
+
+def _dealt(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks).cast("int")
+
+
+def _pivoted(large: DataFrame) -> DataFrame:
+    """Each document in a block of its node, and the node's pivots in all of them."""
+    blocks = F.col("blocks")
+    pivot = F.pmod(F.xxhash64("node", "id"), blocks * NODE_SIZE) < PIVOTS
+    block = F.explode(F.when(pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_dealt(blocks))))
+    return large.select("node", "id", block.alias("block")).select(F.xxhash64("node", "block").alias("node"), "id")
+
+
+def _outside(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Let what lies outside of a node's largest group meet all of the node.
+
+    The outsiders make blocks of their own.  Each of these meets each block of the
+    node, so that every outsider meets every other document once.
+    """
+    grouped = materialize(large.join(groups.withColumnRenamed("vertex", "id"), "id", "left")
+                          .select("node", "id", "blocks", F.coalesce("component", "id").alias("component")), "large")
+    sizes = grouped.groupBy("node", "component").agg(F.count("*").alias("size"))
+    main = (sizes.groupBy("node").agg(F.max_by("component", F.struct("size", "component")).alias("main"), (F.sum("size") - F.max("size")).alias("others"))
+            .where("others > 0").withColumn("parts", F.ceil(F.col("others") / NODE_SIZE).cast("int")))
+    rows = grouped.join(materialize(main, "outsiders"), "node")
+    blocks, parts = F.col("blocks"), F.col("parts")
+    inside = rows.select("node", "id", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), _dealt(blocks).alias("block"))
+    outside = (rows.where("component != main")
+               .select("node", "id", _dealt(parts).alias("part"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")))
+    return inside.union(outside).select(F.xxhash64("node", "part", "block").alias("node"), "id")
+
+
+def _same_id(described: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links between the texts that one id holds."""
+    keys = ["size", "print", "check"]
+    texts = described.where("size > 0 and id is not null").join(classes, keys).select("id", "first").distinct()
+    several = texts.groupBy("id").agg(F.min("first").alias("a"), F.count("*").alias("texts")).where("texts > 1")
+    return texts.join(several, "id").where("first != a").select("a", F.col("first").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -261,7 +295,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     A null or blank text has no shingles and is linked with nothing; a text of
     fewer than five words is one shingle.  Rows that repeat an id share its
-    result.  A row without an id can't be named: it has no group and is kept.
+    group, so an id that holds two texts links their groups.  A row without an id can't be named: it has no group and is kept.
     An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
@@ -272,8 +306,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     found = materialize(described.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
                         .where("size > 0").select("id", "size", "tokens", "sketch"), "sets")
 
-    nodes = materialize(_nodes(found).distinct().join(found.select("id", "size", "sketch"), "id")
-                        .select("node", "id", "size", "sketch"), "leaves")
+    def sketched(rows: DataFrame) -> DataFrame:
+        return materialize(rows.distinct().join(found.select("id", "size", "sketch"), "id").select("node", "id", "size", "sketch"), "leaves")
+
+    small, large = _nodes(found)
+    small, large = sketched(small), materialize(large, "large")
+    nodes = small.union(sketched(_pivoted(large)))
     active = materialize(texts.join(nodes.select("id").distinct(), "id", "left_semi"), "texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -286,7 +324,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return rows.repartition("node").sortWithinPartitions("node")
 
     links = confirmed(by_node(nodes).mapInArrow(_likeliest(threshold), "a bigint, b bigint"))
+    links = links.union(materialize(_same_id(described, classes), "links"))
     groups = components(links)
+    nodes = small.union(sketched(_outside(large, groups)))
     named = nodes.join(groups.withColumnRenamed("vertex", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     columns = ["node", "id", "size", "sketch", "component"]
     left = materialize(by_node(named.select(columns)).mapInArrow(
