@@ -1,7 +1,8 @@
 """Secret scans: fixed token formats and assignments to sensitive names.
 
 Besides three fixed patterns, texts are read as source or configuration code:
-each assignment gives a name and a literal or another name.  Names that stand for
+each assignment or XML element gives a name and a literal or another name; joined
+literals (``"ab" + "cd"``) count as one.  Names that stand for
 a literal pass it on (``key = "..."``, ``password = key``), and a literal counts as
 a secret when a sensitive name gets it and it looks like a real value.
 """
@@ -35,8 +36,12 @@ HARMLESS = ("file", "path", "url", "name", "type", "length", "count", "expire",
 PLACEHOLDERS = re.compile(r"example|change_?me|placeholder|your[_-]|dummy|redacted|^(.)\1*$|^(true|false|null|none)$|^[<${%]", re.I)
 
 _OPERATOR = re.compile(r"[:=]+>?")
-_NAME = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]*[ \t]*$""", re.A)
+_NAME_START = re.compile(r"[A-Za-z_]")
+_NAME_PARTS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_.-")
+_ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]*+)(?:\s[^<>]*+)?>([^<>]++)</", re.A)
 _VALUE = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z0-9+/_.~-]+=*))""", re.A)
+#: A further literal joined to the one before.
+_MORE = re.compile(r"""[ \t]*(?:[+.&][ \t]*(?:\\?\n[ \t]*)?|\\\n[ \t]*)?(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)')""")
 
 
 def name_weight(name: str) -> float:
@@ -54,31 +59,52 @@ def literal_weight(value: str) -> float:
     return min(1.0, 0.25 * kinds + len(set(value)) / 24)
 
 
-def assignments(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
-    """Name, value, start and end of the value, and whether it is a quoted literal."""
+def _name_before(text: str, first: int, end: int) -> str:
+    """The name that ends at ``end``, but for quotes, brackets and blanks; empty if there is none."""
+    for passed in (" \t", "\"']"):
+        while end > first and text[end - 1] in passed:
+            end -= 1
+    at = end
+    while at > first and text[at - 1] in _NAME_PARTS:
+        at -= 1
+    start = _NAME_START.search(text, at, end)
+    return text[start.start():end] if start else ""
+
+
+def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]], bool]]:
+    """Name, value, the spans that make up the value, and whether it is a quoted literal."""
     end = 0
     for operator in _OPERATOR.finditer(text):
         line = text.rfind("\n", end, operator.start()) + 1 or end
-        name = _NAME.search(text, line, operator.start())
-        value = _VALUE.match(text, operator.end())
-        if name and value:
+        name = _name_before(text, line, operator.start())
+        value = _VALUE.match(text, operator.end()) if name else None
+        if value:
             kind = next(k for k in (1, 2, 3) if value[k] is not None)
-            yield name[1], value[kind], value.start(kind), value.end(kind), kind < 3
+            parts, spans = [value[kind]], [value.span(kind)]
+            more = _MORE.match(text, value.end()) if kind < 3 else None
+            while more:
+                kind = 1 if more[1] is not None else 2
+                parts.append(more[kind])
+                spans.append(more.span(kind))
+                more = _MORE.match(text, more.end())
+            yield name, "".join(parts), spans, kind < 3
         end = operator.end()
+    for element in _ELEMENT.finditer(text):
+        yield element[1], element[2], [element.span(2)], True
 
 
 def sensitive_literals(text: str, least: float = 0.45) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants."""
-    literal: dict[str, tuple[str, int, int]] = {}
+    literal: dict[str, tuple[str, list[tuple[int, int]]]] = {}
     found = set()
-    for name, value, start, end, quoted in assignments(text):
+    for name, value, spans, quoted in assignments(text):
         if not quoted and value in literal:
-            value, start, end = literal[value]
+            value, spans = literal[value]
         elif not quoted and not re.search(r"[0-9]", value):
             continue  # a bare word is a name or prose, not a value
-        literal[name] = value, start, end
+        literal[name] = value, spans
         if name_weight(name) * literal_weight(value) >= least:
-            found.add((start, end))
+            found.update(spans)
     return sorted(found)
 
 
@@ -86,7 +112,7 @@ def secret_spans(text: str) -> list[tuple[int, int, int, int]]:
     """Start, kind, end and start of the secret value of every find, in order."""
     spans = [(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(text)]
-    if ":" in text or "=" in text:
+    if ":" in text or "=" in text or "</" in text:
         spans += [(m.start(), 0, m.end(), m.start(2)) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
         spans += [(a, 3, b, a) for a, b in sensitive_literals(text)]
     return sorted(spans)
