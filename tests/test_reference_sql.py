@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck
-from wharf.plans import access, items, people, reports, transactions, trip_warehouse, trips, usage
+from wharf.plans import access, items, people, reports, schemas, transactions, trip_warehouse, trips, usage
 
 CASES = [
     ("governed_nation_sales", reports.governed_nation_sales, reports.GOVERNED_NATION_SALES_SQL),
@@ -56,6 +56,7 @@ CASES = [
     ("station_day_top_routes", trips.station_day_top_routes, trips.STATION_DAY_TOP_ROUTES_SQL),
     ("item_weekly_store_units", items.item_weekly_store_units, items.ITEM_WEEKLY_STORE_UNITS_SQL),
     ("bike_relocations", trip_warehouse.bike_relocations, trip_warehouse.BIKE_RELOCATIONS_SQL),
+    ("infer_csv_schema", schemas.infer_csv_schema, schemas.INFER_CSV_SCHEMA_SQL),
     ("privilege_since", access.privilege_since, access.PRIVILEGE_SINCE_SQL),
     ("role_drop_impact", access.role_drop_impact, access.ROLE_DROP_IMPACT_SQL),
 ]

@@ -24,9 +24,9 @@ def field_pattern(delimiter: str = ",", quote: str = '"') -> str:
     otherwise the text is read as an unquoted field.
     """
     d, q = re.escape(delimiter), re.escape(quote)
-    quoted = f"{q}(?:[^{q}]++|{q}{q})*+{q}(?={d}|$)"
+    quoted = f"{q}(?:[^{q}]++|{q}{q})*+{q}(?={d}|\\z)"
     unquoted = f"(?:[^{d}\\\\]++|\\\\.)*+"
-    return f"{d}({quoted}|{unquoted})"
+    return f"(?s){d}({quoted}|{unquoted})"  # an escaped character may be a line separator
 
 
 def split_fields(line: Column, delimiter: str = ",", quote: str = '"') -> Column:
@@ -48,7 +48,7 @@ def clean_fields(line: Column, delimiter: str = ",", quote: str = '"') -> Column
         is_quoted = looks_quoted & raw.rlike(f"^{q}(?:[^{q}]++|{q}{q})*+{q}$")
         unquoted = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2),
                              F.lit(quote * 2), F.lit(quote))
-        unescaped = F.when(F.contains(raw, F.lit("\\")), F.regexp_replace(raw, r"\\(.)", "$1")).otherwise(raw)
+        unescaped = F.when(F.contains(raw, F.lit("\\")), F.regexp_replace(raw, r"(?s)\\(.)", "$1")).otherwise(raw)
         text = F.when(is_quoted, unquoted).otherwise(unescaped)
         return F.when(text != "", text)
 

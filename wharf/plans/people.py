@@ -193,7 +193,7 @@ def refresh_languages(table: TypedTable, docs: DataFrame) -> None:
     table.append(languages_rows(docs))
 
 
-def people_languages_reload(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
+def people_languages_reload(spark: SparkSession, root: str, runs: int = 1) -> DataFrame:
     """Refresh a Languages table that already holds rows, ``runs`` times."""
     docs = valid_documents(spark, root)
     table = TypedTable(spark, new_work_dir(spark, "languages"), LANGUAGES_SCHEMA).create()

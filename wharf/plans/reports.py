@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.operators.compare import different_rows
 from wharf.operators.policies import (
     ADMIN_ROLE, JUNIOR_ROLE, REPORT_ROLES, GovernedDataset, LookupRowPolicy, customer_governance,
     nation_governance, static_nation_governance)
@@ -197,6 +199,17 @@ def dataset_clone(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def clone_differences(source: dict[str, DataFrame], clone: dict[str, DataFrame]) -> DataFrame:
+    """Every key whose rows differ between a dataset's tables and their copies.
+
+    A table's key is its first column.  Returns ``table_name``, ``key``, and the numbers
+    of rows that the copy lacks (``n_missing``) and has in excess (``n_extra``).
+    """
+    return reduce(DataFrame.unionByName, [
+        different_rows(df, clone[name], df.columns[0]).select(F.lit(name).alias("table_name"), "key", "n_missing", "n_extra")
+        for name, df in source.items()])
+
+
 # Reference SQL (DuckDB) for the reports above.
 GOVERNED_NATION_SALES_SQL = """
 WITH roles(role) AS (VALUES ('DBA_JUNIOR'), ('SLS_AMERICAS'), ('ACCOUNTADMIN')),

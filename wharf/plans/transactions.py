@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.operators.layout import (cluster_rewrite, clustering_depth, piece_ranges,
+from wharf.operators.curve import curve_rewrite, read_share
+from wharf.operators.layout import (ROWS_PER_PIECE, cluster_rewrite, clustering_depth, piece_ranges,
                                     pieces_overlapping)
 from wharf.session import new_work_dir
 from wharf.sources.tables import read_table, table_path
@@ -90,6 +91,17 @@ def txn_clustering_depth(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def cluster_by_date_and_customer(spark: SparkSession, root: str, least_files: int = 64) -> DataFrame:
+    """Rewrite transactions so that filters on date and on customer each read few files.
+
+    Returns, for each of the two columns, the share of files that a filter reads.
+    """
+    txns = read_table(spark, root, "txn_records")
+    files = max(least_files, -(-txns.count() // ROWS_PER_PIECE))
+    stored = spark.read.parquet(curve_rewrite(txns, ["txn_date", "customer_id"], new_work_dir(spark, "txn-curve"), files))
+    return read_share(stored, "txn_date").unionByName(read_share(stored, "customer_id"))
+
+
 # Reference SQL (DuckDB) for the transaction reports.
 TRANSACTIONS_DATE_RANGE_SQL = """
 SELECT txn_id, txn_date, customer_id, quantity, price, country_cd FROM txn_records
