@@ -78,14 +78,15 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     threshold, and blocks URLs without a rule when negative.  Null URLs and URLs
     without ``://`` have an empty host and path, no rule and no score, and are
     allowed.  So are all URLs without a rule when the rules decide no URL or all
-    alike.  Rows that repeat a page count once.
+    alike.  Every row gets its verdict, also if it repeats another or has no id.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     judged = pages.select(F.col("page_id").cast("bigint"), host.alias("host"), path.alias("path")).withColumn("rule", rule_of(F.col("host"), F.col("path"), rules))
+    judged = judged.withColumn("row", F.monotonically_increasing_id())
     known = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         known = F.when(F.col("rule") == rule, verdict).otherwise(known)
-    keys = ["page_id", "host", "path", "rule", "known"]
+    keys = ["row", "page_id", "host", "path", "rule", "known"]
     # Digits are alike; marks before and after stand for the ends.
     text = F.concat(F.lit("\n" * (ORDER - 1)), F.regexp_replace(F.concat("host", "path"), "[0-9]", "0"), F.lit("\n"))
     places = F.sequence(F.lit(1), F.length("text") - (ORDER - 1))
@@ -104,7 +105,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
         score = F.col("score") - middle
     else:
         score = F.lit(None).cast("double")
-    blank = judged.where("host = '' and path = ''").select("page_id", "host", "path", "rule").distinct().withColumns(
+    blank = judged.where("host = '' and path = ''").select("row", "page_id", "host", "path", "rule").withColumns(
         {"known": F.lit(None).cast("string"), "score": F.lit(None).cast("double")})
     model = F.when(F.coalesce(F.col("score") < 0, F.lit(False)), "block").otherwise("allow")
     return (scored.withColumn("score", score).unionByName(blank)
