@@ -7,7 +7,8 @@ nearly all pages nest into the host's template: its containers and its constant
 texts.  Containers of the template that hold nothing else are furniture; all others
 are slots with varying text.  The article is all slots of a page, whole, without the
 menus, adverts, forms and comments beside and inside them.  Where a page marks its
-article, slots outside of it don't count.
+article, slots outside of it don't count; an article inside the page's main part goes
+before that part.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SECTIONS = frozenset("article aside body div footer form header main nav section".split())
 #: Tags that never hold article text.
 OUTSIDE = frozenset("nav footer aside form head button select menu dialog fieldset".split())
+#: Text tags that no class or id rules out: their names often tell what the text is about.
+TEXTS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th tr figure".split())
 #: Words in a class, id or role that mark a container as no part of the article.
 MARKS = frozenset("""
 ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
@@ -51,65 +54,102 @@ contentinfo cookie cookies copyright dialog disclaimer disqus footer login masth
 newsletter notice notices notification pager pagination popup promo promotion recommended related replies respond search
 share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget
 """.split())
+#: Words that may follow such a word and only tell its shape or place: "share-buttons", "sidebar-right".
+SHAPES = frozenset("""
+area articles bar block bottom box button buttons column container content form group icons inner items left links list
+main outer overlay panel posts right section slot stories thread top unit wrap wrapper
+""".split())
 #: Beside one of these, such a word tells how a container looks, not what it is: "has-sidebar", "comments-open".
 STATES = frozenset("has with no without is open opened closed enabled disabled layout".split())
 
 
 class Block(NamedTuple):
     #: The innermost container around it; an article is one container with all that is in it.
-    container: str
-    article: bool
+    container: int
+    #: Number of the article around it, or 0.
+    article: int
+    #: Whether it lies in the page's main part or an article.
+    main: bool
     text: str
     #: How many containers around it are marked as no part of the article.
-    ruled: int = 0
+    ruled: int
+
+
+class _Open(NamedTuple):
+    """An open element, and what holds for the text in it."""
+
+    tag: str
+    container: int
+    outside: bool
+    article: int
+    main: bool
+    ruled: int
+
 
+def _rules_out(name: str) -> bool:
+    """Whether a name means furniture: "reader-comments" and "share-buttons" do, "share-price" doesn't."""
+    words = _WORD.findall(name)
+    if not STATES.isdisjoint(words):
+        return False
+    last = next((w for w in reversed(words) if w not in SHAPES), "")
+    return last in MARKS
 
-def _marks(attributes: str) -> tuple[str, bool, bool, bool]:
-    """Signature of a tag's attributes, whether they hide it, whether a word rules it out, and whether they mark an article."""
-    names, hidden, ruled, article = [], False, False, False
+
+def _marks(attributes: str) -> tuple[str, bool, bool, str]:
+    """Signature of a tag's attributes, whether they hide it, whether a name rules it out, and "article" or "main" if they mark one."""
+    names, hidden, ruled, marked = [], False, False, ""
     for m in _ATTRIBUTE.finditer(attributes):
         name = m[1].lower()
         if name == "hidden":
             hidden = True
         elif name in ("class", "id", "role", "itemprop"):
             value = (m[2] or m[3] or m[4] or "").lower()
-            article |= value in ("main", "articlebody")
+            if value in ("articlebody", "main"):
+                marked = "main" if value == "main" else "article"
             for part in value.split():
-                words = _WORD.findall(part)
-                ruled |= not MARKS.isdisjoint(words) and STATES.isdisjoint(words)
-                names += words
-    return ".".join(names), hidden, ruled and not article, article
+                ruled |= _rules_out(part)
+                names += _WORD.findall(part)
+    return ".".join(names), hidden, ruled and not marked, marked
 
 
 def _eligible(found: list[Block]) -> list[Block]:
     """The blocks outside of ruled-out containers, or else the article that such a container holds."""
     free = [b for b in found if not b.ruled]
-    marked = [b for b in found if b.article]
+    marked = [b for b in found if b.main]
     least = min((b.ruled for b in marked), default=0)
     held = [b for b in marked if b.ruled == least]
     return held if least and sum(len(b.text) for b in held) > sum(len(b.text) for b in free) else free
 
 
-def blocks_of(html: str) -> list[Block]:
-    """Text blocks of a page that may belong to an article, in page order.
+def read_page(html: str) -> tuple[list[Block], dict[int, int], set[int]]:
+    """Text blocks of a page that may belong to an article, each container's parent, and the containers of body and main part.
 
-    Character references are decoded and white space is made one space.  Words
-    in attributes never rule out the whole page, its main part or an article that
-    lies in no other one.
+    Character references are decoded and white space is made one space.  Names in
+    attributes never rule out headings, paragraphs and the like, the whole page, its
+    main part or an article that lies in no other one.  Blocks are in page order.
+    Parents come before the containers in them; the page itself is container 0.
     """
     found: list[Block] = []
-    # Open elements: tag, path of containers, outside of articles, inside of one, ruled out how often.
-    open_: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]
+    parents, wide = {0: 0}, {0}
+    open_ = [_Open("", 0, False, 0, False, 0)]
+    # How many elements of each tag are open.
+    depth: Counter[str] = Counter()
+    articles = 0
     parts: list[str] = []
 
     def close() -> None:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
-            _, path, outside, article, ruled = open_[-1]
-            if text and not outside:
-                found.append(Block(path, article, text, ruled))
+            around = open_[-1]
+            if text and not around.outside:
+                found.append(Block(around.container, around.article, around.main, text, around.ruled))
             parts.clear()
 
+    def leave() -> str:
+        tag = open_.pop().tag
+        depth[tag] -= 1
+        return tag
+
     at = 0
     for m in _TOKEN.finditer(html):
         if m.start() > at:
@@ -118,27 +158,34 @@ def blocks_of(html: str) -> list[Block]:
         tag = (m[3] or "").lower()
         if tag == "br":
             parts.append(" ")
-        if not tag or tag in INLINE and not (m[4] and any(_marks(m[4])[1:3])) and not (m[2] and tag == open_[-1][0]) or tag == "br":
+        if not tag or tag in INLINE and not (m[4] and any(_marks(m[4])[1:3])) and not (m[2] and tag == open_[-1].tag) or tag == "br":
             continue
         close()
         if m[2]:
-            if any(tag == x[0] for x in open_):
-                while open_.pop()[0] != tag:
+            if depth[tag]:
+                while leave() != tag:
                     pass
         elif tag not in VOID:
-            if open_[-1][0] == "p" or tag == open_[-1][0] and tag in ("li", "td", "th", "tr", "dt", "dd", "option"):
-                open_.pop()
-            _, path, outside, article, ruled = open_[-1]
-            names, out, word, marked = _marks(m[4]) if m[4] else ("", False, False, False)
-            if word and tag not in ("html", "body", "main") and (tag != "article" or any(x[0] == "article" for x in open_)):
+            if open_[-1].tag == "p" or tag == open_[-1].tag and tag in ("li", "td", "th", "tr", "dt", "dd", "option"):
+                leave()
+            _, container, outside, article, main, ruled = open_[-1]
+            names, out, named, marked = _marks(m[4]) if m[4] else ("", False, False, "")
+            if named and tag not in TEXTS and tag not in ("html", "body", "main") and (tag != "article" or depth["article"]):
                 ruled += 1
-            out |= tag in OUTSIDE or tag == "header" and not article
+            out |= tag in OUTSIDE or tag == "header" and not main
             if tag in SECTIONS and not article:
-                path = f"{path}/{tag}.{names}" if names else f"{path}/{tag}"
-            open_.append((tag, path, outside or out, article or marked or tag in ("article", "main"), ruled))
+                inner = _digest(f"{container}/{tag}.{names}")
+                parents.setdefault(inner, container)
+                container = inner
+                if tag in ("body", "main") or marked == "main":
+                    wide.add(inner)
+            if not article and (tag == "article" or marked == "article"):
+                article = articles = articles + 1
+            open_.append(_Open(tag, container, outside or out, article, main or bool(article or marked) or tag == "main", ruled))
+            depth[tag] += 1
     parts.append(html[at:])
     close()
-    return _eligible(found)
+    return _eligible(found), parents, wide
 
 
 def _digest(text: str) -> int:
@@ -150,7 +197,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for host, page, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-            blocks = blocks_of(html.as_py() or "")
+            blocks, *_ = read_page(html.as_py() or "")
             times = Counter((b.container, _digest(b.text), any(map(str.isalpha, b.text))) for b in blocks)
             times.update({(b.container, 0, False) for b in blocks})
             rows += [(host, page, *token, n) for token, n in times.items()]
@@ -167,7 +214,7 @@ def templates(pages: DataFrame) -> DataFrame:
     counters, make no slot.
     """
     tokens = pages.select("host", "page", "html").mapInArrow(
-        _tokens, "host string, page bigint, container string, text bigint, letters boolean, times bigint")
+        _tokens, "host string, page bigint, container bigint, text bigint, letters boolean, times bigint")
     # The hashes of a token's pages add up to its occurrence vector's, before the shuffle.
     vectors = materialize(tokens.groupBy("host", "container", "text", "letters").agg(
         F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages")), "tokens")
@@ -180,14 +227,33 @@ def templates(pages: DataFrame) -> DataFrame:
             .groupBy("host").agg(F.collect_list("container").alias("furniture")))
 
 
-def article_of(html: str, furniture: set[str]) -> str:
+def _marked(blocks: list[Block], parents: dict[int, int]) -> list[Block]:
+    """The page's longest article and those beside it, or else its main part, or else all blocks.
+
+    Articles in another container than the longest one, such as a list of other
+    stories, are none of it.
+    """
+    sizes: Counter[int] = Counter()
+    for b in blocks:
+        sizes[b.article] += len(b.text)
+    del sizes[0]
+    if sizes:
+        longest = max(sizes, key=lambda a: (sizes[a], -a))
+        place = next(parents[b.container] for b in blocks if b.article == longest)
+        return [b for b in blocks if b.article and parents[b.container] == place]
+    return [b for b in blocks if b.main] or blocks
+
+
+def article_of(html: str, furniture: set[int]) -> str:
     """The text of the page's slots and of all that lies inside them; of all its blocks if it has no slot."""
-    blocks = blocks_of(html)
-    blocks = [b for b in blocks if b.article] or blocks
+    blocks, parents, wide = read_page(html)
+    blocks = _marked(blocks, parents)
     slots = {b.container for b in blocks} - furniture
-    # Text that lies loose in the page's body doesn't make all of the page one slot.
-    around = tuple(f"{s}/" for s in slots if s and not re.fullmatch(r"/body[^/]*", s))
-    return "\n".join(b.text for b in blocks if not slots or b.container in slots or b.container.startswith(around))
+    inside: dict[int, bool] = {}
+    for container, parent in parents.items():
+        # Text that lies loose in the page's body or main part doesn't make all of it one slot.
+        inside[container] = container in slots and container not in wide or inside.get(parent, False)
+    return "\n".join(b.text for b in blocks if not slots or b.container in slots or inside[b.container])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
