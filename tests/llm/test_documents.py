@@ -119,6 +119,13 @@ def test_benchmark_leaks(spark, docs):
     assert left.columns == docs.columns and left.count() == len(TEXTS) + 2 - 4
 
 
+def test_many_items_in_one_document(spark):
+    items = [(i, " ".join(words(20))) for i in range(1500)]
+    texts = [(1, " ".join(t for _, t in items)), (2, items[3][1]), (2, f"{items[4][1]} more"), (3, BASE[0]), (2, items[3][1])]
+    found = benchmark_leaks(spark.createDataFrame(texts, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in found.collect()) == [*((1, i, 1) for i in range(1500)), (2, 3, 1), (2, 4, 1)]
+
+
 def test_short_items_in_long_documents(spark):
     texts = [f"{BASE[0]} Blue  whale song {BASE[1]}", f"{BASE[0]} blue {BASE[1]} whale song", "blue whale song", "song", "whale", None]
     items = [(1, "blue whale song"), (2, "SONG"), (3, "song blue"), (4, ITEM)]

@@ -150,21 +150,27 @@ def _runs(lengths: list[int], packed: bytes, between: np.ndarray) -> Callable:
 
 
 def _verified(threshold: float, between: np.ndarray) -> Callable:
+    """Items that the document before them contains; rows are sorted so that each text comes right before its items."""
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, own = None, None
+        last, own = None, np.empty(0, np.uint64)
         for batch in batches:
-            shared = []
-            for doc, text, item in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(3), strict=True):
-                if doc != last or own is None:
-                    (_, _, data, offsets), = text_slices(pa.array([text.as_py()]))
-                    last, own = doc, distinct(shingles_of(words_of(data, offsets, between)), 0)
-                shared.append(len(np.intersect1d(own, item.values.to_numpy().view(np.uint64), assume_unique=True)))
-            sizes = np.array([len(x) for x in batch.column(3)], np.int64)
-            shared = np.array(shared, np.int64)
-            keep = pa.array(shared >= threshold * sizes - 1e-9)
-            yield pa.RecordBatch.from_arrays(
-                [x.filter(keep) for x in (batch.column(0), batch.column(2), pa.array(sizes), pa.array(shared))],
-                ["doc", "item", "n_shingles", "n_shared"])
+            docs, copies, items = (batch.column(i).to_pylist() for i in range(3))
+            rows = []
+            for i, item in enumerate(items):
+                if item is None:
+                    if (docs[i], copies[i]) != last:
+                        last = docs[i], copies[i]
+                        (_, _, data, offsets), = text_slices(batch.column(4).slice(i, 1))
+                        own = distinct(shingles_of(words_of(data, offsets, between)), 0)
+                else:
+                    wanted = batch.column(3)[i].values.to_numpy().view(np.uint64)
+                    at = np.searchsorted(own, wanted)
+                    shared = int((own[np.minimum(at, len(own) - 1)] == wanted).sum()) if len(own) else 0
+                    if shared >= threshold * len(wanted) - 1e-9:
+                        rows.append((docs[i], item, len(wanted), shared))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], ["doc", "item", "n_shingles", "n_shared"])
 
     return work
 
@@ -192,11 +198,17 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str, item_id: str
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
     long = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).cast("string").alias("text"))
     packed = bits.byteswap().tobytes()
-    suspects = materialize(long.mapInArrow(_suspects([c for c in classes if c > 0], packed, between), "doc bigint, text string, keys array<bigint>"), "suspects")
-    pairs = (suspects.select("doc", F.explode("keys").alias("key"))
-             .join(parts.where("class > 0").select("item", F.explode("keys").alias("key")), "key").select("doc", "item").distinct())
-    both = pairs.join(parts.select("item", "shingles"), "item").join(suspects.select("doc", "text"), "doc").select("doc", "text", "item", "shingles")
-    found = both.mapInArrow(_verified(threshold, between), "doc bigint, item bigint, n_shingles bigint, n_shared bigint").distinct()
+    suspects = materialize(
+        long.mapInArrow(_suspects([c for c in classes if c > 0], packed, between), "doc bigint, text string, keys array<bigint>")
+        .withColumn("copy", F.xxhash64("text")), "suspects")
+    pairs = (suspects.select("doc", "copy", F.explode("keys").alias("key"))
+             .join(parts.where("class > 0").select("item", F.explode("keys").alias("key")), "key").select("doc", "copy", "item").distinct())
+    # Each text travels once, however many items it may hold, and is read before them.
+    wanted = pairs.join(parts.select("item", "shingles"), "item").select("doc", "copy", "item", "shingles", F.lit(None).cast("string").alias("text"))
+    texts = suspects.selectExpr("doc", "copy", "cast(null as bigint) item", "cast(null as array<bigint>) shingles", "text")
+    both = texts.union(wanted).repartition("doc", "copy").sortWithinPartitions("doc", "copy", F.col("item").asc_nulls_first())
+    found = (both.mapInArrow(_verified(threshold, between), "doc bigint, item bigint, n_shingles bigint, n_shared bigint")
+             .groupBy("doc", "item", "n_shingles").agg(F.max("n_shared").alias("n_shared")))
     lengths = [-c for c in classes if c < 0]
     if lengths:
         runs = long.mapInArrow(_runs(lengths, packed, between), "doc bigint, key bigint")
