@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wharf.llm.containment import contained_items
+from wharf.session import materialize
 from wharf.sources.tables import read_table
 
 
@@ -18,7 +19,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.75) -> DataFrame:
     """The documents that hold no benchmark item; those without an id stay."""
-    leaks = benchmark_leaks(documents, benchmark, threshold).select("doc_id").distinct()
+    # Stored first, so that Spark knows their size and needn't shuffle all documents to drop a few.
+    leaks = materialize(benchmark_leaks(documents, benchmark, threshold).select("doc_id").distinct(), "leaks")
     return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
 
 
