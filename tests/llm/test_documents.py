@@ -1,6 +1,7 @@
 """Operators on documents, against plain Python versions over small made-up texts."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wharf.llm import components, near_dedup
 from wharf.llm.decontaminate import benchmark_leaks, without_leaks
-from wharf.llm.licenses import license_notices
+from wharf.llm.licenses import IMPLIED, TEMPLATES, license_notices
 from wharf.llm.lm_score import corpus_scores
 from wharf.llm.near_dedup import distinct_documents, near_duplicates
 from wharf.llm.packing import pack, pack_documents
@@ -139,6 +140,27 @@ def test_license_notices(spark):
     assert {(r["doc_id"], r["license"]) for r in found} == {(0, "CC-BY-NC-4.0"), (1, "GPL-3.0")}
 
 
+def test_license_texts_against_plain_search(spark):
+    def runs(text):
+        own = re.findall("[^\\s!-/:-@\\[-`{-~]+", text.lower())
+        return {tuple(own[i:i + 5]) for i in range(len(own) - 4)}
+
+    texts = []
+    for _, template in TEMPLATES:
+        # The license amid other text, with other line breaks, some words changed, or cut in half.
+        whole = " ".join(template.split())
+        texts += [f"{BASE[0]} {whole} {BASE[1]}", "# " + whole.replace(" ", "\n# "), f"{BASE[2]} {changed(whole, 2)}", whole[:len(whole) // 2]]
+    held = [(name, runs(t)) for name, t in TEMPLATES]
+    expected = set()
+    for i, text in enumerate(texts):
+        own = runs(text)
+        names = {name for name, r in held if r and len(r & own) >= 0.9 * len(r)}
+        expected |= {(i, n) for n in names - {general for special, general in IMPLIED if special in names}}
+    found = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    wanted = {(4 * k, name) for k, (name, _) in enumerate(TEMPLATES)}
+    assert {(r["doc_id"], r["license"]) for r in found.collect()} == expected and len(expected & wanted) == len(wanted)
+
+
 def test_language_model_scores(spark):
     texts = ["a b c d", "a b c e", "a b", "zz", None]
     rows = {r["doc_id"]: r for r in corpus_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
