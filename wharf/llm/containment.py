@@ -67,9 +67,9 @@ def _item_rows(between: np.ndarray) -> Callable:
                 words = words_of(data, offsets, between)
                 counts = np.diff(words.bounds).tolist()
                 items = shingles_of(words, WIDTH)
-                tokens, rows = smallest(items, _FACTORS), []
+                tokens, rows, sets = smallest(items, _FACTORS), [], distinct(items)
                 for i in range(last - first):
-                    own = distinct(items, i)
+                    own = sets.hashes[sets.bounds[i]:sets.bounds[i + 1]]
                     if 0 < counts[i] < WIDTH:
                         # Its only shingle is its key; its class is below 0.
                         places = np.concatenate([x + np.uint64(MAP_BITS) for x in _places(own)])
@@ -162,7 +162,7 @@ def _verified(threshold: float, between: np.ndarray) -> Callable:
                     if (docs[i], copies[i]) != last:
                         last = docs[i], copies[i]
                         (_, _, data, offsets), = text_slices(batch.column(4).slice(i, 1))
-                        own = distinct(shingles_of(words_of(data, offsets, between)), 0)
+                        own = distinct(shingles_of(words_of(data, offsets, between))).hashes
                 else:
                     wanted = batch.column(3)[i].values.to_numpy().view(np.uint64)
                     at = np.searchsorted(own, wanted)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.llm.components import components
-from wharf.llm.words import constants, distinct, mix, shingles_of, smallest, text_slices, words_of
+from wharf.llm.words import Words, constants, distinct, mix, shingles_of, smallest, text_slices, words_of
 from wharf.session import materialize
 from wharf.sources.tables import read_table
 
@@ -46,15 +46,23 @@ PIVOTS = 32
 BINS = 512
 
 _FACTORS = constants(TOKENS, 3)
-_EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
+_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
 
 
-def _sketch(items: np.ndarray) -> bytes:
-    """One byte per bin: 0 if empty, else a digest of the bin's smallest hash."""
-    at = np.searchsorted(items, _EDGES)
-    ends = np.append(at[1:], len(items))
-    low = items[np.minimum(at, len(items) - 1)]
-    return np.where(at < ends, (mix(low) % np.uint64(255)).astype(np.uint8) + 1, 0).astype(np.uint8).tobytes()
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each document's values, modulo 2 ** 64."""
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
+    return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def _sketches(sets: Words) -> np.ndarray:
+    """One byte per document and bin: 0 if empty, else a digest of the bin's smallest hash."""
+    items, bounds = sets
+    out = np.zeros((len(bounds) - 1, BINS), np.uint8)
+    place = np.repeat(np.arange(len(out)) * BINS, np.diff(bounds)) + (items >> _SHIFT).astype(np.int64)
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    out.ravel()[place[first]] = (mix(items[first]) % np.uint64(255)).astype(np.uint8) + 1
+    return out
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,19 +71,25 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, data, offsets in text_slices(batch.column(1)):
             items = shingles_of(words_of(data, offsets))
             tokens = smallest(items, _FACTORS).view(np.int64)
-            rows = last - first
-            sizes, prints, checks, sketches = np.zeros(rows, np.int64), np.zeros(rows, np.uint64), np.zeros(rows, np.uint64), []
-            for i in range(rows):
-                own = distinct(items, i)
-                sizes[i] = len(own)
-                prints[i], checks[i] = mix(own).sum(), mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum()
-                sketches.append(_sketch(own) if len(own) else b"")
+            rows, sets = last - first, distinct(items)
+            sizes = np.diff(sets.bounds)
+            prints, checks = (_sums(mix(x), sets.bounds) for x in (sets.hashes, sets.hashes ^ np.uint64(0x5851F42D4C957F2D)))
+            sketches = [row.tobytes() if size else b"" for row, size in zip(_sketches(sets), sizes, strict=True)]
             yield pa.RecordBatch.from_arrays([
                 ids.slice(first, rows), pa.array(sizes), pa.array(prints.view(np.int64)), pa.array(checks.view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(np.arange(0, rows * TOKENS + 1, TOKENS, dtype=np.int32)), pa.array(tokens.ravel())),
                 pa.array(sketches, pa.binary())], ["id", "size", "print", "check", "tokens", "sketch"])
 
 
+def _sets(texts: pa.Array) -> list[np.ndarray]:
+    """The full shingle set of each text."""
+    found = []
+    for _, _, data, offsets in text_slices(texts):
+        hashes, bounds = distinct(shingles_of(words_of(data, offsets)))
+        found += np.split(hashes, bounds[1:-1])
+    return found
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Yield one table per run of equal values in the first column (``node``)."""
     held: list[pa.RecordBatch] = []
@@ -181,9 +195,7 @@ def _joined(threshold: float) -> Callable:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches):
-            groups, node, found = run["component"].to_numpy().copy(), _Node(run, threshold), []
-            sets = [distinct(items, i) for first, last, data, offsets in text_slices(run["text"])
-                    for items in (shingles_of(words_of(data, offsets)),) for i in range(last - first)]
+            groups, node, found, sets = run["component"].to_numpy().copy(), _Node(run, threshold), [], _sets(run["text"])
             for i in range(len(run) - 1):
                 others = i + 1 + np.flatnonzero(groups[i + 1:] != groups[i])
                 for j in others[node.possible(i, others)[1]] if len(others) else ():
@@ -204,10 +216,7 @@ def _similar(threshold: float) -> Callable:
 
     def sets(column: pa.Array, ids: list[int], memory: dict[int, np.ndarray]) -> None:
         new = {v: i for i, v in enumerate(ids) if v not in memory}
-        for first, last, data, offsets in text_slices(column.take(pa.array(list(new.values()), pa.int64()))):
-            items = shingles_of(words_of(data, offsets))
-            for i, v in enumerate(list(new)[first:last]):
-                memory[v] = distinct(items, i)
+        memory.update(zip(new, _sets(column.take(pa.array(list(new.values()), pa.int64()))), strict=True))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm.words import text_slices, words_of
+from wharf.llm.words import Words, ordered, text_slices, words_of
 from wharf.session import materialize
 from wharf.sources.tables import read_table
 
@@ -41,17 +41,16 @@ def statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     docs, sizes, counts = len(offsets) - 1, np.diff(offsets), np.diff(bounds)
     out = np.zeros((docs, STATISTICS))
     some, n = sizes + _BYTES, counts + _WORDS
-    kinds = _TABLE[data]
+    kinds, ends = _TABLE[data], offsets.tolist()
+    totals = np.array([np.bincount(kinds[a:b], minlength=len(_CLASSES) + 1) for a, b in zip(ends, ends[1:], strict=False)])
     for k in range(len(_CLASSES)):
-        total = np.concatenate(([0], np.cumsum(kinds == k)))
-        out[:, k] = np.sqrt((np.diff(total[offsets]) + _USUAL[k] * _BYTES) / some)
+        out[:, k] = np.sqrt((totals[:, k] + _USUAL[k] * _BYTES) / some)
     repeats = np.concatenate(([0, 0], np.cumsum(words[1:] == words[:-1])))[:len(words) + 1]
-    distinct, most = np.zeros(docs), np.zeros(docs)
-    for i in range(docs):
-        own = np.sort(words[bounds[i]:bounds[i + 1]])
-        if len(own):
-            cuts = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1], [True])))
-            distinct[i], most[i] = len(cuts) - 1, np.diff(cuts).max()
+    starts = ordered(Words(words, bounds))[1]
+    cuts, filled = np.searchsorted(starts, bounds), np.flatnonzero(counts)
+    distinct, most = np.diff(cuts), np.zeros(docs)
+    if len(filled):
+        most[filled] = np.maximum.reduceat(np.diff(starts, append=len(words)), cuts[filled])
     inner = np.minimum(bounds[:-1] + 1, bounds[1:])
     out[:, -4] = np.sqrt((repeats[bounds[1:]] - repeats[inner] + 0.01 * _WORDS) / n)
     out[:, -3] = np.log(distinct + _WORDS) / np.log(n)
@@ -97,15 +96,26 @@ class Discriminant:
         return 1 / (1 + np.exp(-np.clip(density[1] - density[0] + self.prior, -500, 500)))
 
 
+def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per class, the summed products of all pairs of statistics, with a constant 1 as the first."""
+    sums = np.zeros((2, STATISTICS + 1, STATISTICS + 1))
+    for batch in batches:
+        labels = batch.column(0).to_numpy()
+        rows = batch.column(1).flatten().to_numpy().reshape(-1, STATISTICS)
+        for k in (0, 1):
+            own = np.column_stack((np.ones((labels == k).sum()), rows[labels == k]))
+            sums[k] += own.T @ own
+    yield pa.RecordBatch.from_arrays([pa.array([0, 1], pa.int32()), pa.array(list(sums.reshape(2, -1)), pa.list_(pa.float64()))], ["label", "sums"])
+
+
 def fit(labelled: DataFrame) -> Discriminant:
     """Fit on all rows of ``label`` (0 or 1) and ``statistics``.
 
     Only sums come to the driver, one row per class and pair of statistics.
     Without labels of a class, that class is a unit normal at zero.
     """
-    one = F.concat(F.array(F.lit(1.0)), "statistics")
-    products = F.posexplode(F.flatten(F.transform(one, lambda x: F.transform(one, lambda y: x * y))))
-    sums = labelled.select(F.col("label").cast("int").alias("label"), products).groupBy("label", "pos").agg(F.sum("col").alias("sum")).collect()
+    parts = labelled.select(F.col("label").cast("int"), "statistics").mapInArrow(_products, "label int, sums array<double>")
+    sums = parts.select("label", F.posexplode("sums")).groupBy("label", "pos").agg(F.sum("col").alias("sum")).collect()
     moments = np.zeros((2, (STATISTICS + 1) ** 2))
     for row in sums:
         moments[row["label"], row["pos"]] = row["sum"]

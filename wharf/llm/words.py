@@ -14,8 +14,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text hashed at once; a longer document makes a slice of its own.
-SLICE_BYTES = 1 << 21
+#: Bytes of text hashed at once; a longer document makes a slice of its own.  The
+#: arrays over a slice hold eight bytes per byte of text and should fit a core's cache.
+SLICE_BYTES = 1 << 17
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -127,9 +128,21 @@ def shingles_of(words: Words, width: int = 5) -> Words:
     return Words(mix(out[valid]), np.concatenate(([0], np.cumsum(kept))))
 
 
-def distinct(items: Words, i: int) -> np.ndarray:
-    """The sorted distinct hashes of document ``i``."""
-    return np.unique(items.hashes[items.bounds[i]:items.bounds[i + 1]])
+def ordered(items: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes sorted within each document, and where each distinct one of a document starts."""
+    hashes, bounds = items.hashes.copy(), items.bounds.tolist()
+    for first, last in zip(bounds, bounds[1:], strict=False):
+        hashes[first:last].sort()
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    new[items.bounds[:-1][np.diff(items.bounds) > 0]] = True
+    return hashes, np.flatnonzero(new)
+
+
+def distinct(items: Words) -> Words:
+    """The sorted distinct hashes of each document."""
+    hashes, starts = ordered(items)
+    return Words(hashes[starts], np.searchsorted(starts, items.bounds))
 
 
 def smallest(items: Words, factors: np.ndarray) -> np.ndarray:
