@@ -59,3 +59,18 @@ def test_alert_feed_reports_once_and_corrects_once(spark, tmp_path):
     second = [("notify", "moved", 3, Decimal("55")), *first, ("suspend", "reached", 9, Decimal("95"))]
     assert sent() == second
     assert sent() == second
+
+
+def test_batches_store_only_the_hours_they_change(spark, tmp_path):
+    # Made-up monitor setup, as above.
+    monitors = spark.createDataFrame([("M", 100)], "monitor_name string, credit_quota bigint")
+    triggers = spark.createDataFrame([("M", 50, "notify")], "monitor_name string, pct int, action string")
+    assignments = spark.createDataFrame([(1, "WH_A", "M")], "seq bigint, warehouse_name string, monitor_name string")
+    source = str(tmp_path / "metering")
+    job = QuotaCrossingsStream(spark, source, spark.createDataFrame([], SCHEMA).schema, str(tmp_path / "work"), monitors, triggers, assignments)
+    for name, hours in (("a", [(3, "30"), (5, "10")]), ("b", [(5, "15")])):
+        spark.createDataFrame(rows(hours), SCHEMA).coalesce(1).write.parquet(f"{source}/{name}")
+        job.run()
+    stored = sorted((r.batch, r.start_time.hour, r.credits) for r in job.hours.read().collect())
+    assert stored == [(0, 3, Decimal("30")), (0, 5, Decimal("10")), (1, 5, Decimal("25"))]
+    assert [(r.crossed_at.hour, r.used_at_crossing) for r in job.read().collect()] == [(5, Decimal("55"))]

@@ -33,7 +33,7 @@ class BatchTable:
 
 
 class LatestResult:
-    """A result that every micro-batch writes anew, each into a folder of its own.
+    """A result that is written anew as batches arrive, each time into a folder of its own.
 
     Readers get the newest complete one, so they never meet a half-written or
     missing result.  Older ones stay until the job's work folder is dropped.
@@ -46,9 +46,16 @@ class LatestResult:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id:012d}")
 
+    def _complete(self, batch: str = "*") -> list[str]:
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={batch}/_SUCCESS")
+        files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return [f.getPath().getParent().toString() for f in files or ()]
+
+    def holds(self, batch_id: int) -> bool:
+        """Whether the result of this batch was written whole."""
+        return bool(self._complete(f"{batch_id:012d}"))
+
     def read(self, before: DataFrame) -> DataFrame:
         """The newest result; ``before``, an empty frame, if no batch has finished yet."""
-        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id=*/_SUCCESS")
-        files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-        done = [f.getPath().getParent().toString() for f in files or ()]
+        done = self._complete()
         return self.spark.read.schema(before.schema).parquet(max(done)) if done else before
