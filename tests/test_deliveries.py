@@ -13,6 +13,7 @@ from wharf.plans.auction_files import AuctionLoad
 from wharf.plans.schemas import csv_schema, json_schema
 from wharf.plans.trips import TRIP_FIELDS
 from wharf.plans.trips_resent import ResentTrips
+from wharf.sources.stage import with_line_numbers
 
 
 def announcement(**fields):
@@ -105,3 +106,15 @@ def test_differences_of_a_copy(spark):
     changed = [(7, None, "a", float("nan")) if r[0] == 7 else r for r in rows[:-2]] + [rows[-1]] * 2
     got = different_rows(source, spark.createDataFrame(changed, schema), "k").collect()
     assert {tuple(r) for r in got} == {("7", 1, 1), ("1", 1, 0), (None, 0, 1)}
+
+
+def test_numbering_never_shuffles_the_lines(spark):
+    lines = spark.range(100).selectExpr("concat('f', id div 50) _path", "id div 25 _block", "id _rid")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = with_line_numbers(lines)
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert {(r["_rid"], r["line_no"]) for r in numbered.collect()} == {(i, i % 50 + 1) for i in range(100)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

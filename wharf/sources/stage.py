@@ -186,5 +186,6 @@ def with_line_numbers(raw: DataFrame) -> DataFrame:
     earlier = (Window.partitionBy("_path").orderBy("_block")
                .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (raw.join(splits, ["_path", "_block"])
+    # One row per split is small; told so, Spark never shuffles the lines to meet it.
+    return (raw.join(F.broadcast(splits), ["_path", "_block"])
             .withColumn("line_no", (F.col("_rid") - F.col("_first") + F.col("_offset") + 1)))
