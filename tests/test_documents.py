@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tracemalloc
 import xml.dom.minidom
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from wharf.functions import variant as V
+from wharf.functions.xml import child_records
 from wharf.plans import auctions, people
 
 # Made-up auction documents for the test, covering the awkward shapes.
@@ -139,3 +142,18 @@ def test_nth_child_by_tag(spark):
                    nth_child(F.col("_x.children"), "AuctionAnnouncement", 1).alias("b"),
                    nth_child(F.col("_x.children"), "Remark", 0)["tag"].alias("c")).first()
     assert (row.a, row.b, row.c) == ("Bill & Note", None, "Remark")
+
+
+def test_parsing_many_documents_at_once_takes_no_more_memory():
+    # Made-up documents of 20 announcements each.
+    parse = child_records(list(auctions.ANNOUNCEMENT_FIELDS)).func
+    one = "<AuctionData>" + "<AuctionAnnouncement><SecurityType>Note {0}</SecurityType></AuctionAnnouncement>" * 20 + "</AuctionData>"
+    peaks = []
+    for count in (100, 2000):
+        texts = pa.array([one.format(i) for i in range(count)])
+        tracemalloc.start()
+        parsed = parse(texts)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert len(parsed) == count and parsed[count - 1].as_py()["children"][19]["SecurityType"] == f"Note {count - 1}"
+    assert peaks[1] < 2 * peaks[0]

@@ -3,7 +3,7 @@
 Spark's XPath functions need constant paths, fail the query on a malformed
 document and lose the order of differently named children, and ``from_xml``
 needs every child tag declared.  So each document is parsed once, in an
-Arrow-batched pandas UDF, into a well-formedness flag and an array with one
+Arrow UDF, into a well-formedness flag and an array with one
 struct per child element of the root: its tag and the text of the first
 grandchild with each requested tag (entities decoded, attributes ignored).
 Typing and flattening happen afterwards in Spark.
@@ -15,7 +15,7 @@ import sys
 import xml.etree.ElementTree as ET
 from typing import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 # Ship this module's code with the UDF, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Documents whose records are Python objects at the same time; those of others are Arrow data.
+DOCUMENTS_AT_ONCE = 32
+
 
 def child_record_type(fields: Sequence[str]) -> T.StructType:
     child = T.StructType([T.StructField("tag", T.StringType())]
@@ -52,13 +55,14 @@ def child_records(fields: Sequence[str]):
             children.append(rec)
         return {"well_formed": True, "children": children}
 
-    @F.pandas_udf(child_record_type(fields))
-    def parse(texts: pd.Series) -> pd.DataFrame:
-        parsed = [parse_one(t) for t in texts]
-        return pd.DataFrame({
-            "well_formed": [None if p is None else p["well_formed"] for p in parsed],
-            "children": [None if p is None else p["children"] for p in parsed],
-        })
+    texts_of = pa.struct([(name, pa.string()) for name in ("tag", *fields)])
+    record = pa.struct([("well_formed", pa.bool_()), ("children", pa.list_(texts_of))])
+
+    @F.arrow_udf(child_record_type(fields))
+    def parse(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([parse_one(t) for t in texts.slice(i, DOCUMENTS_AT_ONCE).to_pylist()], record)
+                 for i in range(0, len(texts), DOCUMENTS_AT_ONCE)]
+        return pa.concat_arrays(parts) if parts else pa.array([], record)
 
     return parse
 
