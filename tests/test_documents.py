@@ -157,3 +157,12 @@ def test_parsing_many_documents_at_once_takes_no_more_memory():
         tracemalloc.stop()
         assert len(parsed) == count and parsed[count - 1].as_py()["children"][19]["SecurityType"] == f"Note {count - 1}"
     assert peaks[1] < 2 * peaks[0]
+
+
+def test_quarantine_reads_no_announcement_fields(spark, tmp_path):
+    docs_frame(spark).write.parquet(str(tmp_path / "auction_docs.parquet"))
+    bad = auctions.auction_invalid_docs(spark, str(tmp_path))
+    assert [tuple(r) for r in bad.collect()] == [DOCS[3]]
+    assert "MaturityDate" not in bad._jdf.queryExecution().analyzed().toString()
+    parsed = auctions.parsed_documents(spark, str(tmp_path), fields=()).schema["_x"].dataType
+    assert parsed["children"].dataType.elementType.fieldNames() == ["tag"]

@@ -7,6 +7,8 @@ well-formed are quarantined; the rest flatten to one row per root child.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +24,15 @@ ANNOUNCEMENT_FIELDS = {"SecurityType": "security_type", "MaturityDate": "maturit
 AMOUNT_TYPE = "decimal(18,2)"
 
 
-def parsed_documents(spark: SparkSession, root: str) -> DataFrame:
+def parsed_documents(spark: SparkSession, root: str, fields: Iterable[str] = tuple(ANNOUNCEMENT_FIELDS)) -> DataFrame:
     docs = ensure_parallelism(read_table(spark, root, "auction_docs"))
     return docs.select("doc_id", "src_xml",
-                       parse_children(F.col("src_xml"), list(ANNOUNCEMENT_FIELDS)).alias("_x"))
+                       parse_children(F.col("src_xml"), list(fields)).alias("_x"))
 
 
 def auction_invalid_docs(spark: SparkSession, root: str) -> DataFrame:
-    return (parsed_documents(spark, root).where(~F.col("_x.well_formed"))
+    """The documents that are not well-formed; no announcement field is read for that."""
+    return (parsed_documents(spark, root, fields=()).where(~F.col("_x.well_formed"))
             .select("doc_id", "src_xml"))
 
 
